@@ -9,6 +9,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost import config
@@ -18,6 +20,7 @@ from milepost.plans import runs
 from milepost.plans.awards import TermRun
 from milepost.plans.awards import awards_for_terms as _awards_for_terms
 from milepost.sources.tables import Tables
+from milepost.streaming import registration
 
 T = config.DEFAULT_TERM
 
@@ -296,3 +299,18 @@ def load_columns_from_feed(spark: SparkSession, source: str) -> DataFrame:
 def feed_width_violations(spark: SparkSession, source: str) -> DataFrame:
     return load.width_violations(normalized_feed_ids(spark, source))
 
+
+
+# Streaming
+
+
+def registration_dates_streaming(spark: SparkSession, source: str) -> DataFrame:
+    """Registration dates from the registration log read as a stream of appended files.
+
+    State and output live under the shared output folder, keyed by the
+    source, so a rerun resumes where the last run stopped.
+    """
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{runs.output_root(spark)}/registration_stream/{key}"
+    log_files = f"{source.rstrip('/')}/class_log[.]parquet"
+    return registration.registration_dates_streaming(spark, log_files, f"{base}/dates", f"{base}/checkpoint")

@@ -50,19 +50,6 @@ def read_award_feed(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_SCHEMA.fieldNames()])
 
 
-def write_award_feed(feed: DataFrame, path: str) -> None:
-    """Write feed rows as the delivered file format (used to hand a feed to the loader)."""
-    (
-        feed.write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("encoding", "windows-1252")
-        .option("lineSep", "\r\n")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-
-
 def write_awards_csv(awards: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
     """Write the award file: STDNT_ID, CIP_CD, LCP, Completion Date, with a header."""
     out = awards.select(
