@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
-
-
 def code(c: Column | str) -> Column:
     """Upper-case a code and drop its trailing blanks; NULL stays NULL."""
     return F.upper(F.rtrim(_col(c)))
@@ -35,19 +32,28 @@ def is_blank(c: Column | str) -> Column:
 
 
 def lenient_date(c: Column | str) -> Column:
-    """Date of a valid yyyyMMdd text, else NULL (blank, zeros, impossible dates)."""
+    """Date of a valid yyyyMMdd text, else NULL (blank, zeros, impossible dates).
+
+    Eight digits are rearranged to ISO text and cast; the cast yields NULL
+    for an impossible date such as 20150231.
+    """
     col = _col(c)
-    return F.when(col.rlike(_EIGHT_DIGITS), F.try_to_date(col, "yyyyMMdd"))
+    iso = F.concat_ws(
+        "-", F.substring(col, 1, 4), F.substring(col, 5, 2), F.substring(col, 7, 2)
+    )
+    return F.when(_eight_digits(col), iso.try_cast("date"))
 
 
 def strict_date(c: Column | str, what: str) -> Column:
     """Date of a yyyyMMdd text; NULL stays NULL, anything else invalid fails the job."""
     col = _col(c)
-    parsed = lenient_date(col)
-    return F.when(col.isNull(), F.lit(None).cast("date")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"invalid {what}: '"), col, F.lit("'"))),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit(f"invalid {what}: '"), col, F.lit("'")))
+    return F.coalesce(lenient_date(col), F.when(col.isNotNull(), failure))
+
+
+def _eight_digits(col: Column) -> Column:
+    """Exactly eight ASCII digits (checked without a regular expression)."""
+    return (F.length(col) == 8) & (F.translate(col, "0123456789", "") == "")
 
 
 def fail_unless(ok: Column, message: Column, value: Column) -> Column:

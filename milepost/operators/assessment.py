@@ -43,12 +43,9 @@ def baseline_scores(start_dates: DataFrame, casas: DataFrame) -> DataFrame:
     days = casas.groupBy("student_id", "modality", "test_date").agg(F.max("score").alias("score"))
     eligible = days.join(start_dates, "student_id").where(F.col("test_date") <= F.col("start_date"))
     latest = eligible.groupBy("student_id", "modality").agg(
-        F.max(F.struct("test_date", "score")).alias("pick")
-    )
-    return latest.select(
-        "student_id", "modality", F.col("pick.score").alias("score"),
-        F.col("pick.test_date").alias("test_date"),
+        F.max_by("score", "test_date").alias("score"), F.max("test_date").alias("test_date")
     )
+    return latest.select("student_id", "modality", "score", "test_date")
 
 
 def designations(

@@ -6,7 +6,8 @@ above one or more band upper bounds. The steps are:
 
 1. `course_windows`: order the term's classes and give each a window.
 2. `test_days`: reduce sittings to one row per student (and skill) and day,
-   carrying the day's best score and the band levels the day's scores fall in.
+   carrying the day's best score and a bit mask of the band levels the day's
+   scores fall in.
 3. `pretest_qualified`: range semi join of windows to pretest days.
 4. `latest_posttests`: interval join of windows to test days, keeping the last.
 5. `level_gains`: threshold crossing against the constant band table.
@@ -32,6 +33,8 @@ CLASS_ORDER = ("registration_date", "section_id", "course_id", "level_code", "gr
 _TIE_BREAK = ("term", "attendance_date")
 
 _SCORE = "decimal(6,2)"
+# Highest band level any program uses; level masks hold bits 0.._MAX_LEVEL.
+_MAX_LEVEL = 7
 
 
 def band_level(score: Column, bands: tuple[Band, ...]) -> Column:
@@ -94,11 +97,30 @@ def course_windows(
     )
 
 
+def level_mask(score: Column, bands: tuple[Band, ...]) -> Column:
+    """Bit mask with bit j set when score lies strictly inside band j (0 if none)."""
+    expr = F.lit(0)
+    for band in reversed(bands):
+        inside = (F.lit(band.lower).cast(_SCORE) < score) & (score < F.lit(band.upper).cast(_SCORE))
+        expr = F.when(inside, F.lit(1 << band.level)).otherwise(expr)
+    return expr
+
+
+def mask_levels(mask: Column) -> Column:
+    """The levels whose bits are set in a level mask, as an array."""
+    bits = F.array(*[F.when(mask.bitwiseAND(F.lit(1 << j)) != 0, F.lit(j)) for j in range(_MAX_LEVEL + 1)])
+    return F.filter(bits, lambda j: j.isNotNull())
+
+
 def test_days(tests: DataFrame, keys: tuple[str, ...], bands: tuple[Band, ...]) -> DataFrame:
-    """One row per keys and test day: the day's best score and its band levels."""
+    """One row per keys and test day: the day's best score and a mask of its band levels.
+
+    Both aggregates are fixed-width (max, bit_or), so this is a hash
+    aggregate that combines map-side before the shuffle.
+    """
     return tests.groupBy(*keys, "test_date").agg(
         F.max("score").alias("score"),
-        F.collect_set(band_level(F.col("score"), bands)).alias("levels"),
+        F.bit_or(level_mask(F.col("score"), bands)).alias("levels"),
     )
 
 
@@ -118,7 +140,7 @@ def designated_test_days(
         .groupBy("student_id", "test_date", "has_r", "has_l")
         .agg(
             F.max("score").alias("score"),
-            F.collect_set(band_level(F.col("score"), bands)).alias("levels"),
+            F.bit_or(level_mask(F.col("score"), bands)).alias("levels"),
         )
     )
     matching = by_form.join(designated, "student_id").where(
@@ -127,7 +149,7 @@ def designated_test_days(
     )
     return matching.groupBy("student_id", "test_date").agg(
         F.max("score").alias("score"),
-        F.array_distinct(F.flatten(F.collect_list("levels"))).alias("levels"),
+        F.bit_or("levels").alias("levels"),
     )
 
 
@@ -158,8 +180,8 @@ def pretest_qualified(
     are compared.
     """
     pretests = _renamed(days, keys).select(
-        *[f"t_{k}" for k in keys], "t_date", F.explode("levels").alias("t_level")
-    ).distinct()
+        *[f"t_{k}" for k in keys], "t_date", F.explode(mask_levels(F.col("levels"))).alias("t_level")
+    )
     cond = (
         _same_keys(keys)
         & (F.col("level") == F.col("t_level"))
@@ -172,8 +194,9 @@ def pretest_qualified(
 def latest_posttests(windows: DataFrame, days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Interval join: the last test day inside each window (the last, not the best).
 
-    On equal dates the higher score is the day's score already. Windows with
-    no test day inside are absent.
+    Test days are unique per student (and subject), and a day's score is
+    already its best, so the last day's score is max_by(score, date).
+    Windows with no test day inside are absent.
     """
     tests = _renamed(days, keys).drop("levels")
     cond = (
@@ -181,16 +204,14 @@ def latest_posttests(windows: DataFrame, days: DataFrame, keys: tuple[str, ...])
         & (F.col("t_date") >= F.col("window_start"))
         & (F.col("t_date") <= F.col("window_end"))
     )
-    columns = [c for c in windows.columns]
-    last = (
+    columns = list(windows.columns)
+    return (
         windows.join(tests, cond)
         .groupBy(*columns)
-        .agg(F.max(F.struct("t_date", "t_score")).alias("pick"))
-    )
-    return last.select(
-        *columns,
-        F.col("pick.t_score").alias("posttest_score"),
-        F.col("pick.t_date").alias("posttest_date"),
+        .agg(
+            F.max_by("t_score", "t_date").alias("posttest_score"),
+            F.max("t_date").alias("posttest_date"),
+        )
     )
 
 
@@ -230,11 +251,11 @@ def first_awards(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """Drop held letters, then keep each (student, letter) from its first class.
 
     A held letter is skipped while higher letters of the same post-test still
-    count. The first class is the smallest position; a min over a struct is
-    a grouped aggregate, so no window is needed.
+    count. The first class is the smallest position (unique per student and
+    letter, since a letter belongs to one subject); min_by is a grouped hash
+    aggregate, so no window is needed.
     """
     fresh = candidates.join(held.select("student_id", "letter"), ["student_id", "letter"], "left_anti")
-    first = fresh.groupBy("student_id", "letter").agg(
-        F.min(F.struct("position", "completion_date")).alias("first")
+    return fresh.groupBy("student_id", "letter").agg(
+        F.min_by("completion_date", "position").alias("completion_date")
     )
-    return first.select("student_id", "letter", F.col("first.completion_date").alias("completion_date"))
