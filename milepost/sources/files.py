@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from milepost.config import LOAD_FILLED_WIDTHS, LOAD_UNFILLED
+from milepost.functions.widths import decode_cp1252
 
 FEED_SCHEMA = StructType(
     [
@@ -31,23 +32,26 @@ def read_award_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read the delivered award feed: header, comma separated, '"' quoted, code page 1252.
 
     Every field is text and an empty field is an empty string, never NULL.
-    A line that does not parse into four fields fails the job.
+    A line that does not parse into four fields fails the job. The file is
+    read as ISO-8859-1, which maps every byte to one character, and the 27
+    characters where code page 1252 differs are then translated.
     """
     raw = (
         spark.read.schema(FEED_SCHEMA)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("encoding", "windows-1252")
+        .option("encoding", "iso-8859-1")
         .option("mode", "FAILFAST")
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
         .csv(path)
     )
-    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FEED_SCHEMA.fieldNames()])
+    return raw.select(
+        *[decode_cp1252(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in FEED_SCHEMA.fieldNames()]
+    )
 
 
 def write_awards_csv(awards: DataFrame, path: str, date_format: str = "yyyy-MM-dd") -> None:
@@ -64,7 +68,7 @@ def write_awards_csv(awards: DataFrame, path: str, date_format: str = "yyyy-MM-d
 def read_awards_csv(spark: SparkSession, path: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Read an award file back as (student_id, cip_code, letter, completion_date)."""
     schema = StructType([StructField(c, StringType(), True) for c in AWARD_FILE_HEADER])
-    raw = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    raw = spark.read.schema(schema).option("header", True).csv(path)
     return raw.select(
         F.col(AWARD_FILE_HEADER[0]).alias("student_id"),
         F.col(AWARD_FILE_HEADER[1]).alias("cip_code"),
