@@ -71,10 +71,8 @@ def _added_in_category(classes: DataFrame, courses: DataFrame, ics: tuple) -> Da
 
 def esol_level(level_code: Column) -> Column:
     """ESOL level codes B..G are levels 0..5; any other code is level 0."""
-    expr = F.lit(0)
-    for level, letter in reversed(list(enumerate(ESOL_LEVEL_CODES))):
-        expr = F.when(level_code == letter, F.lit(level)).otherwise(expr)
-    return expr.cast("int")
+    codes = F.expr(f"array({', '.join(repr(c) for c in ESOL_LEVEL_CODES)})")
+    return F.greatest(F.array_position(codes, level_code) - 1, F.lit(0)).cast("int")
 
 
 def esol_enrollments(

@@ -37,13 +37,14 @@ _SCORE = "decimal(6,2)"
 _MAX_LEVEL = 7
 
 
-def band_level(score: Column, bands: tuple[Band, ...]) -> Column:
-    """The level whose band strictly contains score, else NULL (bands are disjoint)."""
-    expr = F.lit(None).cast("int")
-    for band in reversed(bands):
-        inside = (F.lit(band.lower).cast(_SCORE) < score) & (score < F.lit(band.upper).cast(_SCORE))
-        expr = F.when(inside, F.lit(band.level)).otherwise(expr)
-    return expr
+def _inside(score: str, band: Band) -> str:
+    return f"(CAST({band.lower} AS {_SCORE}) < {score} AND {score} < CAST({band.upper} AS {_SCORE}))"
+
+
+def band_level(score: str, bands: tuple[Band, ...]) -> Column:
+    """The level whose band strictly contains the score column, else NULL (bands are disjoint)."""
+    cases = " ".join(f"WHEN {_inside(score, b)} THEN {b.level}" for b in bands)
+    return F.expr(f"CASE {cases} END")
 
 
 def course_windows(
@@ -97,19 +98,15 @@ def course_windows(
     )
 
 
-def level_mask(score: Column, bands: tuple[Band, ...]) -> Column:
-    """Bit mask with bit j set when score lies strictly inside band j (0 if none)."""
-    expr = F.lit(0)
-    for band in reversed(bands):
-        inside = (F.lit(band.lower).cast(_SCORE) < score) & (score < F.lit(band.upper).cast(_SCORE))
-        expr = F.when(inside, F.lit(1 << band.level)).otherwise(expr)
-    return expr
+def level_mask(score: str, bands: tuple[Band, ...]) -> Column:
+    """Bit mask with bit j set when the score column lies strictly inside band j (0 if none)."""
+    cases = " ".join(f"WHEN {_inside(score, b)} THEN {1 << b.level}" for b in bands)
+    return F.expr(f"CASE {cases} ELSE 0 END")
 
 
-def mask_levels(mask: Column) -> Column:
-    """The levels whose bits are set in a level mask, as an array."""
-    bits = F.array(*[F.when(mask.bitwiseAND(F.lit(1 << j)) != 0, F.lit(j)) for j in range(_MAX_LEVEL + 1)])
-    return F.filter(bits, lambda j: j.isNotNull())
+def mask_levels(mask: str) -> Column:
+    """The levels whose bits are set in a level-mask column, as an array."""
+    return F.expr(f"filter(sequence(0, {_MAX_LEVEL}), j -> (({mask} >> j) & 1) = 1)")
 
 
 def test_days(tests: DataFrame, keys: tuple[str, ...], bands: tuple[Band, ...]) -> DataFrame:
@@ -120,7 +117,7 @@ def test_days(tests: DataFrame, keys: tuple[str, ...], bands: tuple[Band, ...])
     """
     return tests.groupBy(*keys, "test_date").agg(
         F.max("score").alias("score"),
-        F.bit_or(level_mask(F.col("score"), bands)).alias("levels"),
+        F.bit_or(level_mask("score", bands)).alias("levels"),
     )
 
 
@@ -140,7 +137,7 @@ def designated_test_days(
         .groupBy("student_id", "test_date", "has_r", "has_l")
         .agg(
             F.max("score").alias("score"),
-            F.bit_or(level_mask(F.col("score"), bands)).alias("levels"),
+            F.bit_or(level_mask("score", bands)).alias("levels"),
         )
     )
     matching = by_form.join(designated, "student_id").where(
@@ -180,7 +177,7 @@ def pretest_qualified(
     are compared.
     """
     pretests = _renamed(days, keys).select(
-        *[f"t_{k}" for k in keys], "t_date", F.explode(mask_levels(F.col("levels"))).alias("t_level")
+        *[f"t_{k}" for k in keys], "t_date", F.explode(mask_levels("levels")).alias("t_level")
     )
     cond = (
         _same_keys(keys)
@@ -224,17 +221,13 @@ def level_gains(
     `steps` lists (subject or None, level, upper bound, letter); it is a
     constant, so the crossing is an explode and a filter with no join.
     """
-    table = F.array(
-        *[
-            F.struct(
-                F.lit(subject).cast("string").alias("subject"),
-                F.lit(level).alias("j"),
-                F.lit(upper).cast(_SCORE).alias("upper"),
-                F.lit(letter).alias("letter"),
-            )
-            for subject, level, upper, letter in steps
-        ]
+    entries = ", ".join(
+        "named_struct('subject', {}, 'j', {}, 'upper', CAST({} AS {}), 'letter', '{}')".format(
+            "CAST(NULL AS STRING)" if subject is None else f"'{subject}'", level, upper, _SCORE, letter
+        )
+        for subject, level, upper, letter in steps
     )
+    table = F.expr(f"array({entries})")
     exploded = posttests.select("*", F.explode(table).alias("step"))
     passed = (F.col("step.j") >= F.col("level")) & (F.col("step.upper") < F.col("posttest_score"))
     if "subject" in keys:

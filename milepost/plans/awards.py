@@ -57,6 +57,15 @@ class TermRun:
         self.cutover = cutover
         self.earlier_awards = earlier_awards
 
+    # Intermediates that do not depend on the term; a multi-term run shares them.
+    TERM_FREE = ("registrations", "esol_enrollments", "abe_enrollments", "casas", "tabe", "abe_test_days")
+
+    def share_term_free(self, other: TermRun) -> TermRun:
+        """Reuse another run's term-independent intermediates (same tables) in this run."""
+        for name in self.TERM_FREE:
+            self.__dict__[name] = getattr(other, name)
+        return self
+
     # Calendar
 
     @cached_property
@@ -267,9 +276,12 @@ def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = T
     """New awards for each term of [first, last] in order.
 
     ESOL, ABE and AHS awards of earlier terms of the run count as held in
-    later ones. Each term's awards are checkpointed to the session's
-    checkpoint folder so that the plan of a later term does not carry the
-    lineage of every earlier one, and a lost executor recomputes one term.
+    later ones. The term-independent intermediates (registration dates,
+    enrollments, valid sittings, test days) are computed once and
+    checkpointed; each term's awards are checkpointed too, so the plan of a
+    later term does not carry the lineage of every earlier one, and a lost
+    executor recomputes at most one step. Checkpoints go to the session's
+    checkpoint folder, which must be shared storage.
     """
     terms = calendar.terms_between(tables.calendar, first, last)
     expected = term_sequence(first, last)
@@ -277,10 +289,14 @@ def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = T
     if missing:
         raise ValueError(f"terms {missing} of the range {first}..{last} are missing from the term calendar")
     calendar.term_parameters(tables.calendar, last)
+    shared = TermRun(tables, first)
+    if checkpoint:
+        for name in TermRun.TERM_FREE:
+            shared.__dict__[name] = getattr(shared, name).checkpoint(eager=True)
     earlier: DataFrame | None = None
     results: list[DataFrame] = []
     for t in terms:
-        run = TermRun(tables, t, earlier_awards=earlier)
+        run = TermRun(tables, t, earlier_awards=earlier).share_term_free(shared)
         awards = run.term_awards()
         if checkpoint:
             awards = awards.checkpoint(eager=True)
