@@ -33,6 +33,8 @@ def passed_courses(classes: DataFrame, grades: DataFrame, term: int) -> DataFram
 
     The transaction type is not checked. A pass without a grade date fails the job.
     """
+    # Passing grades are a subset of the size-checked code table, so their
+    # size is bounded by it.
     passes = classes.where(F.col("term") == F.lit(term)).join(
         F.broadcast(grades), "grade", "left_semi"
     )

@@ -123,6 +123,7 @@ def term_report_snapshot(tables: Tables, target: str) -> DataFrame:
     """
     spark = tables.spark
     terms = calendar.reported_terms(tables.reported_enrollments, tables.calendar)
+    # Reported terms are a subset of the size-checked calendar.
     rows = tables.reported_enrollments.join(
         F.broadcast(terms.select("term", "term_number")), "term"
     ).select("term", "term_number", "student_id", "state_term", "ics", "level_code")
