@@ -60,11 +60,21 @@ class TermRun:
     # Intermediates that do not depend on the term; a multi-term run shares them.
     TERM_FREE = ("registrations", "esol_enrollments", "abe_enrollments", "casas", "tabe", "abe_test_days")
 
+    def provide(self, **frames: DataFrame) -> TermRun:
+        """Use the given frames as this run's intermediates of those names.
+
+        Lets a job feed in what it has already computed or written (for
+        example a staging table read back) instead of computing it again.
+        """
+        for name, frame in frames.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"{name} is not an intermediate of a term run")
+            self.__dict__[name] = frame
+        return self
+
     def share_term_free(self, other: TermRun) -> TermRun:
         """Reuse another run's term-independent intermediates (same tables) in this run."""
-        for name in self.TERM_FREE:
-            self.__dict__[name] = getattr(other, name)
-        return self
+        return self.provide(**{name: getattr(other, name) for name in self.TERM_FREE})
 
     # Calendar
 
@@ -291,8 +301,7 @@ def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = T
     calendar.term_parameters(tables.calendar, last)
     shared = TermRun(tables, first)
     if checkpoint:
-        for name in TermRun.TERM_FREE:
-            shared.__dict__[name] = getattr(shared, name).checkpoint(eager=True)
+        shared.provide(**{name: getattr(shared, name).checkpoint(eager=True) for name in TermRun.TERM_FREE})
     earlier: DataFrame | None = None
     results: list[DataFrame] = []
     for t in terms:
