@@ -5,12 +5,14 @@ student does not hold yet, and that letter then counts as held. The order
 of passes matters, so the allocation is a fold over each student's passes
 of the term, sorted by grade date and course. The fold runs as one
 `aggregate` expression per student; its state is that student's held
-letters and awards, bounded by their passes in one term.
+letters and awards. Only passes that can still earn a letter enter the
+fold (see `useful_passes`), so its input is bounded by the catalog, not by
+how many passes a student has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.config import CIP_AHS, ICS_AHS
@@ -58,6 +60,17 @@ def prefix_matches(course_ids: DataFrame, ladders: DataFrame) -> DataFrame:
     return prefixes.join(ladders.select("prefix"), "prefix").select("course_id", "prefix").distinct()
 
 
+def ladder_letter_total(ladders: DataFrame) -> int:
+    """Letters over all ladders: a bound on any course's candidate list.
+
+    A course's candidates are the letters of the distinct ladders it
+    matches, one after another, so no list is longer than this total. Reads
+    one number from the catalog-sized ladders.
+    """
+    row = ladders.agg(F.sum(F.size("letters")).alias("n")).collect()[0]
+    return int(row["n"] or 0)
+
+
 def course_candidates(matches: DataFrame, ladders: DataFrame) -> DataFrame:
     """Each course's candidate letters: its ladders by prefix, each ladder's letters in order."""
     per_course = matches.join(ladders, "prefix").groupBy("course_id").agg(
@@ -68,11 +81,29 @@ def course_candidates(matches: DataFrame, ladders: DataFrame) -> DataFrame:
     )
 
 
+def useful_passes(passes: DataFrame, candidates: DataFrame, most_letters: int) -> DataFrame:
+    """The passes that can still earn a letter: per student and course, the first |C|.
+
+    All passes of one course share its candidate letters C. Held letters only
+    grow and each award takes a distinct letter of C, so by the (|C|+1)-th
+    pass of a course every letter of C is held and later passes of that
+    course earn nothing; dropping them changes no award. With the literal
+    bound `most_letters` (no candidate list is longer) the numbering is planned
+    as a group limit that trims each map task before the shuffle, so a
+    student with a great many passes sends only a bounded number on.
+    """
+    order = Window.partitionBy("student_id", "course_id").orderBy("grade_date")
+    numbered = passes.join(candidates, "course_id").withColumn("n", F.row_number().over(order))
+    return numbered.where(F.col("n") <= F.lit(most_letters)).where(
+        F.col("n") <= F.size("candidates")
+    ).drop("n")
+
+
 def allocate_letters(
-    passes: DataFrame, candidates: DataFrame, held: DataFrame, term: int
+    passes: DataFrame, candidates: DataFrame, held: DataFrame, term: int, most_letters: int
 ) -> DataFrame:
     """Fold each student's passes in order, awarding the first candidate letter not held."""
-    with_candidates = passes.join(candidates, "course_id")
+    with_candidates = useful_passes(passes, candidates, most_letters)
     per_student = with_candidates.groupBy("student_id").agg(
         F.sort_array(F.collect_list(F.struct("grade_date", "course_id", "candidates"))).alias("passes")
     )

@@ -47,6 +47,44 @@ def band_level(score: str, bands: tuple[Band, ...]) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def number_in_class_order(enrollments: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Number each key's enrollments 1..n in class order, with the next one's registration date.
+
+    Adds `position` and `next_registration` (NULL for the last). The order
+    starts with the registration date, so enrollments are first grouped by
+    key and registration month: a hash aggregate gives each month's size and
+    first registration, and a window over those month rows (bounded by the
+    calendar) gives each month's offset and the next month's first
+    registration. Rows are numbered within their key and month, so a key
+    holding a great many enrollments is spread over many tasks rather than
+    sorted in one.
+    """
+    month = F.trunc("registration_date", "month")
+    with_month = enrollments.withColumn("_month", month)
+    months = with_month.groupBy(*keys, "_month").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("registration_date").alias("_first")
+    )
+    by_month = Window.partitionBy(*keys).orderBy("_month")
+    months = months.select(
+        *keys,
+        "_month",
+        F.coalesce(
+            F.sum("_n").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lead("_first").over(by_month).alias("_next_month_first"),
+    )
+    order = [F.col(c).asc_nulls_first() for c in CLASS_ORDER + _TIE_BREAK]
+    within = Window.partitionBy(*keys, "_month").orderBy(*order)
+    numbered = with_month.withColumn("_local", F.row_number().over(within)).withColumn(
+        "_next_local", F.lead("registration_date").over(within)
+    )
+    return numbered.join(months, [*keys, "_month"]).select(
+        *enrollments.columns,
+        (F.col("_offset") + F.col("_local")).cast("int").alias("position"),
+        F.coalesce("_next_local", "_next_month_first").alias("next_registration"),
+    )
+
+
 def course_windows(
     enrollments: DataFrame,
     term: int,
@@ -64,23 +102,14 @@ def course_windows(
     term starts at the registration date of the student's i-th class over
     all terms.
     """
-    order = [F.col(c).asc_nulls_first() for c in CLASS_ORDER + _TIE_BREAK]
-    by_key = Window.partitionBy(*keys).orderBy(*order)
-    current = (
-        enrollments.where(F.col("term") == F.lit(term))
-        .withColumn("position", F.row_number().over(by_key).cast("int"))
-        .withColumn(
-            "window_end",
-            F.coalesce(F.lead("registration_date").over(by_key), F.lit(next_begin_date)),
-        )
+    current = number_in_class_order(enrollments.where(F.col("term") == F.lit(term)), keys).withColumn(
+        "window_end", F.coalesce(F.col("next_registration"), F.lit(next_begin_date))
     )
     if start == "own":
         windows = current.withColumn("window_start", F.col("registration_date"))
     elif start == "history_position":
-        history = enrollments.select(
-            *keys,
-            F.row_number().over(by_key).cast("int").alias("position"),
-            F.col("registration_date").alias("window_start"),
+        history = number_in_class_order(enrollments, keys).select(
+            *keys, "position", F.col("registration_date").alias("window_start")
         )
         windows = current.join(history, [*keys, "position"])
     else:

@@ -252,7 +252,8 @@ class TermRun:
     def ahs_awards(self) -> DataFrame:
         candidates = allocation.course_candidates(self.prefix_matches, self.ladders)
         held_letters = self._with_earlier(self.ahs_held, config.CIP_AHS)
-        return allocation.allocate_letters(self.ahs_passes, candidates, held_letters, self.term)
+        most = allocation.ladder_letter_total(self.ladders)
+        return allocation.allocate_letters(self.ahs_passes, candidates, held_letters, self.term, most)
 
     def completion_awards(self, rule: CompletionRule) -> DataFrame:
         return completion.completion_awards(

@@ -32,3 +32,7 @@ def test_scans_read_only_needed_columns(spark):
     df = jobs.passed_courses(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "attendance_date" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_allocation_trims_passes_before_the_shuffle(spark):
+    assert "WindowGroupLimit" in _plan(jobs.ahs_awards(spark, data_dir("sf0.01")))

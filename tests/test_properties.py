@@ -69,3 +69,42 @@ def test_at_most_one_ahs_award_per_pass(spark, raw):
     passes = run.ahs_passes.groupBy("student_id", F.col("grade_date").alias("completion_date")).count()
     over = per_pass.join(passes.withColumnRenamed("count", "passes"), ["student_id", "completion_date"])
     assert over.where(F.col("count") > F.col("passes")).count() == 0
+
+
+def test_two_level_numbering_equals_one_window(spark):
+    # One made-up student with many enrollments over several years, plus a second student.
+    from datetime import date, timedelta
+
+    from pyspark.sql import Window
+
+    from milepost.operators.gains import CLASS_ORDER, number_in_class_order
+
+    rows = []
+    for i in range(400):
+        day = date(2012, 1, 1) + timedelta(days=(i * 7) % 1500)
+        rows.append(("000000001", f"C{i % 9}", 20171, f"{i:05d}", day, None, "B", 0, None))
+    rows.append(("000000002", "C1", 20171, "00001", date(2016, 8, 29), None, "B", 0, None))
+    enr = spark.createDataFrame(
+        rows,
+        "student_id string, course_id string, term int, section_id string, registration_date date, "
+        "attendance_date date, level_code string, level int, grade_date date",
+    )
+    got = number_in_class_order(enr, ("student_id",))
+    order = [F.col(c).asc_nulls_first() for c in CLASS_ORDER + ("term", "attendance_date")]
+    w = Window.partitionBy("student_id").orderBy(*order)
+    expected = enr.withColumn("position", F.row_number().over(w).cast("int")).withColumn(
+        "next_registration", F.lead("registration_date").over(w)
+    )
+    cols = ["student_id", "section_id", "position", "next_registration"]
+    assert rows_of(got, cols) == rows_of(expected, cols)
+
+
+def test_many_passes_of_one_course_award_like_few(spark):
+    # A made-up student passing the same two courses many times in one term.
+    facts = Facts()
+    for i in range(60):
+        facts.enroll("000000001", "ENG1101", 20171, f"{i:05d}", "20160829", grade="A",
+                     grade_date=f"201610{(i % 28) + 1:02d}")
+    facts.enroll("000000001", "LIT1201", 20171, "99999", "20160829", grade="A", grade_date="20161002")
+    got = sorted((r["letter"], str(r["completion_date"])) for r in TermRun(facts.tables(spark)).ahs_awards().collect())
+    assert got == [("A", "2016-10-01"), ("B", "2016-10-02"), ("C", "2016-10-02")]
