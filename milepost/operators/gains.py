@@ -10,6 +10,10 @@ above one or more band upper bounds. The steps are:
    scores fall in.
 3. `pretest_qualified`: range semi join of windows to pretest days.
 4. `latest_posttests`: interval join of windows to test days, keeping the last.
+
+Both range joins run as as-of sweeps (one date-ordered pass per student)
+rather than as equi-joins with a range filter, so no window is ever paired
+with every test day of its student.
 5. `level_gains`: threshold crossing against the constant band table.
 6. `first_awards`: drop held letters, keep each letter's first class.
 
@@ -179,20 +183,34 @@ def designated_test_days(
     )
 
 
-def _renamed(days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return days.select(
-        *[F.col(k).alias(f"t_{k}") for k in keys],
-        F.col("test_date").alias("t_date"),
-        F.col("score").alias("t_score"),
-        "levels",
-    )
-
+def _sweep(windows: DataFrame, tests: DataFrame, keys: list[str], at: str, carried: str) -> DataFrame:
+    """As-of sweep: for each window row, the latest test row on or before its date `at`.
 
-def _same_keys(keys: tuple[str, ...]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(k) == F.col(f"t_{k}"))
-    return cond
+    Test rows and window rows are put in one frame and ordered by date per
+    key, tests before windows on the same day (ends are inclusive); a
+    running max carries the latest test (`carried`, a struct led by the
+    test date) forward to each window row. Nothing is paired: every row is
+    visited once in date order, so a key with many windows and many test
+    days costs their sum, not their product.
+    """
+    window_cols = windows.columns
+    test_rows = tests.select(
+        *keys,
+        F.col("t_date").alias("_at"),
+        F.lit(0).alias("_kind"),
+        F.col(carried).alias("_carried"),
+        *[F.lit(None).cast(windows.schema[c].dataType).alias(c) for c in window_cols if c not in keys],
+    )
+    window_rows = windows.select(
+        *keys,
+        F.col(at).alias("_at"),
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast(tests.schema[carried].dataType).alias("_carried"),
+        *[c for c in window_cols if c not in keys],
+    )
+    order = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    swept = test_rows.unionByName(window_rows).withColumn("_latest", F.max("_carried").over(order))
+    return swept.where(F.col("_kind") == 1).select(*window_cols, "_latest")
 
 
 def pretest_qualified(
@@ -201,43 +219,37 @@ def pretest_qualified(
     """Range semi join: windows with a pretest day in the class's band.
 
     The pretest may be any day from `months` before registration (a missing
-    day clamps to the month's end) through registration. The band level is
-    part of the equi-join key, so only days with a score in the right band
-    are compared.
+    day clamps to the month's end) through registration. Test days are
+    expanded to the band levels they hold, and an as-of sweep per key and
+    level finds the latest such day on or before registration; the window
+    qualifies if that day is inside the look-back.
     """
-    pretests = _renamed(days, keys).select(
-        *[f"t_{k}" for k in keys], "t_date", F.explode(mask_levels("levels")).alias("t_level")
-    )
-    cond = (
-        _same_keys(keys)
-        & (F.col("level") == F.col("t_level"))
-        & (F.col("t_date") >= F.add_months(F.col("registration_date"), -months))
-        & (F.col("t_date") <= F.col("registration_date"))
-    )
-    return windows.join(pretests, cond, "left_semi")
+    pretests = days.select(
+        *keys, "test_date", F.explode(mask_levels("levels")).alias("level")
+    ).select(*keys, "level", F.col("test_date").alias("t_date"), F.struct(F.col("test_date").alias("d")).alias("pre"))
+    swept = _sweep(windows, pretests, [*keys, "level"], "registration_date", "pre")
+    lower = F.add_months(F.col("registration_date"), -months)
+    return swept.where(F.col("_latest.d") >= lower).select(*windows.columns)
 
 
 def latest_posttests(windows: DataFrame, days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Interval join: the last test day inside each window (the last, not the best).
 
-    Test days are unique per student (and subject), and a day's score is
-    already its best, so the last day's score is max_by(score, date).
-    Windows with no test day inside are absent.
+    An as-of sweep finds the latest test day on or before the window's end;
+    it is the post-test if it is not before the window's start. Test days
+    are unique per key and a day's score is already its best. Windows with
+    no test day inside are absent.
     """
-    tests = _renamed(days, keys).drop("levels")
-    cond = (
-        _same_keys(keys)
-        & (F.col("t_date") >= F.col("window_start"))
-        & (F.col("t_date") <= F.col("window_end"))
+    tests = days.select(
+        *keys, F.col("test_date").alias("t_date"),
+        F.struct(F.col("test_date").alias("d"), F.col("score").alias("s")).alias("post"),
     )
-    columns = list(windows.columns)
-    return (
-        windows.join(tests, cond)
-        .groupBy(*columns)
-        .agg(
-            F.max_by("t_score", "t_date").alias("posttest_score"),
-            F.max("t_date").alias("posttest_date"),
-        )
+    swept = _sweep(windows, tests, list(keys), "window_end", "post")
+    inside = swept.where(F.col("_latest.d") >= F.col("window_start"))
+    return inside.select(
+        *windows.columns,
+        F.col("_latest.s").alias("posttest_score"),
+        F.col("_latest.d").alias("posttest_date"),
     )
 
 
