@@ -108,3 +108,58 @@ def test_many_passes_of_one_course_award_like_few(spark):
     facts.enroll("000000001", "LIT1201", 20171, "99999", "20160829", grade="A", grade_date="20161002")
     got = sorted((r["letter"], str(r["completion_date"])) for r in TermRun(facts.tables(spark)).ahs_awards().collect())
     assert got == [("A", "2016-10-01"), ("B", "2016-10-02"), ("C", "2016-10-02")]
+
+
+def test_sweeps_match_brute_force(spark):
+    # One made-up student with many windows and test days, checked against plain Python.
+    import random
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from milepost import config
+    from milepost.operators.gains import latest_posttests, pretest_qualified, test_days
+
+    rnd = random.Random(3)
+    base = date(2015, 1, 1)
+    tests = [("000000001", "MA", base + timedelta(days=rnd.randrange(700)), Decimal(rnd.randrange(1, 89)) / 10)
+             for _ in range(300)]
+    windows = []
+    for i in range(40):
+        reg = base + timedelta(days=rnd.randrange(300, 700))
+        windows.append(("000000001", "MA", i + 1, "C", "S", "2", rnd.randrange(4), reg, reg,
+                        reg + timedelta(days=rnd.randrange(0, 120))))
+    tdf = spark.createDataFrame(tests, "student_id string, subject string, test_date date, score decimal(6,2)")
+    wdf = spark.createDataFrame(
+        windows,
+        "student_id string, subject string, position int, course_id string, section_id string, "
+        "level_code string, level int, registration_date date, window_start date, window_end date",
+    )
+    days = test_days(tdf, ("student_id", "subject"), config.ABE_BANDS)
+    keys = ("student_id", "subject")
+
+    def band(score):
+        for b in config.ABE_BANDS:
+            if b.lower < score < b.upper:
+                return b.level
+        return None
+
+    def months_back(d, m):
+        y, mo = divmod(d.year * 12 + d.month - 1 - m, 12)
+        import calendar
+        return date(y, mo + 1, min(d.day, calendar.monthrange(y, mo + 1)[1]))
+
+    best = {}
+    for _, _, d, s in tests:
+        best[d] = max(best.get(d, s), s)
+    qualified = {w[2] for w in windows
+                 if any(band(s) == w[6] and months_back(w[7], 12) <= d <= w[7] for _, _, d, s in tests)}
+    got_q = {r["position"] for r in pretest_qualified(wdf, days, keys, 12).collect()}
+    assert got_q == qualified
+    expected_post = {}
+    for w in windows:
+        inside = [d for d in best if w[8] <= d <= w[9]]
+        if inside:
+            last = max(inside)
+            expected_post[w[2]] = (last, best[last])
+    got_p = {r["position"]: (r["posttest_date"], r["posttest_score"]) for r in latest_posttests(wdf, days, keys).collect()}
+    assert got_p == expected_post
