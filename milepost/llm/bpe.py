@@ -10,6 +10,7 @@ so the time is linear in the text.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,8 +21,9 @@ import regex
 from pyspark.sql import DataFrame
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACE_AFTER_SPACE = re.compile(r"\s ")
 #: Words remembered by a Python worker; when full, it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -31,6 +33,14 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def remember(known: dict[str, bytes], word: str, ids: bytes) -> bytes:
+    if len(word) <= 64:
+        if len(known) >= REMEMBERED:
+            known.clear()
+        known[word] = ids
+    return ids
+
+
 class ByteBpe:
     """A tokenizer from the text of a tokenizer.json file with a byte-level BPE model."""
 
@@ -74,7 +84,8 @@ class ByteBpe:
         self.bytes = np.frombuffer(b"".join(content), dtype=np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in content])])
         self.at_special = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of a space and what follows it
+        self.known_pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged_across(self, a: int, b: int, whole: bool = True) -> bool:
@@ -139,22 +150,28 @@ class ByteBpe:
         return b"".join([*out, self._plain(text[at:] if at else text)])
 
     def _plain(self, text: str) -> bytes:
-        pieces = PIECES.findall(text)
-        known = self.known
+        if SPACE_AFTER_SPACE.search(text):
+            return self._pieces(text)
+        # no piece goes on over a single space, so what stands between two is encoded once
+        first, *rest = text.split(" ")
         try:
-            return b"".join([known[p] for p in pieces])
+            return b"".join([self._pieces(first), *map(self.known.__getitem__, rest)])
         except KeyError:
-            out = []
-            for p in pieces:
-                if (ids := known.get(p)) is None:
-                    ids = np.array(self.piece(p.encode()), dtype="<u4").tobytes()
-                    if len(p) <= 64:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        known[p] = ids
+            out = [self._pieces(first)]
+            for word in rest:
+                if (ids := self.known.get(word)) is None:
+                    ids = remember(self.known, word, self._pieces(f" {word}"))
                 out.append(ids)
             return b"".join(out)
 
+    def _pieces(self, text: str) -> bytes:
+        out = []
+        for p in PIECES.findall(text):
+            if (ids := self.known_pieces.get(p)) is None:
+                ids = remember(self.known_pieces, p, np.array(self.piece(p.encode()), dtype="<u4").tobytes())
+            out.append(ids)
+        return b"".join(out)
+
     def decode(self, ids: bytes) -> bytes:
         """The text of packed ids in UTF-8; bytes that are no character become U+FFFD."""
         tokens = np.frombuffer(ids, dtype="<u4")

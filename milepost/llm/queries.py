@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import bpe, exact_dedup, html_text, license_scan, quality
+from milepost.llm import bpe, embedding_dedup, exact_dedup, html_text, license_scan, ngram_join, packing, quality
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -64,3 +64,20 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """The licenses that every document names."""
     return license_scan.license_scan(table(spark, source, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source: str, capacity: int = 4096) -> DataFrame:
+    """Every document's tokens in training sequences of `capacity` tokens."""
+    definition = tokenizer_definition("word_bpe_49k.json")
+    pieces = packing.token_pieces(table(spark, source, "documents"), definition, end_id=1, capacity=capacity)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word n-grams."""
+    return ngram_join.similar_documents(table(spark, source, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return embedding_dedup.similar_vectors(table(spark, source, "embeddings"))
