@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import bpe, embedding_dedup, exact_dedup, html_text, license_scan, ngram_join, packing, quality
+from milepost.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    license_scan,
+    line_dedup,
+    ngram_join,
+    packing,
+    quality,
+    substring_dedup,
+)
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -81,3 +92,16 @@ def similar_documents(spark: SparkSession, source: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     return embedding_dedup.similar_vectors(table(spark, source, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere too."""
+    return substring_dedup.remove_repeats(table(spark, source, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def recurring_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = table(spark, source, "documents").select("doc_id", "text")
+    return line_dedup.drop_recurring_lines(docs)
