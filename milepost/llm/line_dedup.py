@@ -5,85 +5,85 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Stands for a field that varies.
+#: Stands for a word that varies.
 FIELD = "<*>"
 
 
-def longest_word(text: Column) -> Column:
-    """A mark of a document that its edited copies mostly share and others don't."""
-    words = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
-    return F.xxhash64(F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w))))
+def mark_of(lines: Column) -> Column:
+    """A mark of a document that its edited copies mostly share and others don't: its longest line's longest word."""
+    longest = lambda parts: F.array_max(F.transform(parts, lambda x: F.struct(F.length(x).alias("size"), x.alias("part"))))["part"]
+    return F.xxhash64(longest(F.split(longest(lines), " ")))
 
 
-def recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
-    """Keys found in at least `min_documents` documents that have little else in common.
+def templates_of(lines: Column, min_words: int, constant: float) -> Column:
+    """The templates that each line fits, as an array of hashes.
 
-    Copies of a document share all their lines, which makes none of them a notice. So documents count once
-    for each mark, and there must be at least half as many marks as documents.
+    All have the number of words and the leading words. The first fixes all other words, too; the others
+    leave a variable field of a share of 1 - `constant` in the middle or at the end. Words with digits
+    are variable in all of them. Lines of fewer than `min_words` words have no template, those of fewer
+    than twice as many only the first.
     """
-    return (
-        lines.groupBy(key, "mark", "doc_id")
-        .agg(F.lit(1).alias("one"))
-        .groupBy(key, "mark")
-        .agg(F.count("*").alias("documents"))
-        .groupBy(key)
-        .agg(F.count("*").alias("marks"), F.sum("documents").alias("documents"))
-        .where((F.col("marks") >= min_documents) & (2 * F.col("marks") >= F.col("documents")))
-        .select(key)
+    masked = F.transform(
+        lines, lambda x: F.split(F.when(x.rlike("[0-9]"), F.regexp_replace(x, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(x), " ")
     )
 
+    def keys(words: Column) -> Column:
+        n = F.size(words)
+        fixed = F.ceil(n * constant).cast("int")
+        ahead = F.ceil(fixed / 2).cast("int")
+        middle = F.xxhash64(F.lit("middle"), n, F.slice(words, 1, ahead), F.slice(words, n - fixed + ahead + 1, fixed - ahead))
+        end = F.xxhash64(F.lit("end"), n, F.slice(words, 1, fixed))
+        return (
+            F.when(n < min_words, F.array().cast("array<long>"))
+            .when(n < 2 * min_words, F.array(F.xxhash64(words)))
+            .otherwise(F.array(F.xxhash64(words), middle, end))
+        )
+
+    return F.transform(masked, keys)
+
 
-def drop_recurring_lines(
-    docs: DataFrame, min_documents: int = 10, min_words: int = 4, leading: int = 3, constant: float = 0.7
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: int = 4, constant: float = 0.7) -> DataFrame:
     """Drop lines whose template recurs across documents.
 
-    Lines are parsed by a tree of fixed depth: their number of words, then their first `leading` words.
-    Words with digits are variable fields from the start. A line recurs if others are equal to it but for
-    such fields, or if it fits the template of its leaf: there, a word is fixed if it has its place in
-    most of the lines, the other places are variable fields, and at least the share `constant` of the
-    places must be fixed. See `recurring` for what counts as recurring.
+    Lines are parsed by a tree of fixed depth (see `templates_of`): by their number of words, the leading
+    words and the words after a variable field. A template recurs if at least `min_documents` documents
+    have it that have little else in common. Copies of a document share all their lines, which makes none
+    of them a notice; so documents with the same mark (see `mark_of`) count once, and there must be at
+    least half as many marks as documents.
 
     `docs` has doc_id and text, and may have other columns, which are kept (n_lines and n_dropped are
-    replaced). Returns its rows with the text left, n_lines and n_dropped. Lines with fewer than
-    `min_words` words stay. A null text stays null and has no lines; in rows without a doc_id nothing is
-    dropped; rows that repeat a doc_id should have the same text.
+    replaced). Returns its rows with the text left, n_lines and n_dropped. A null text stays null and has
+    no lines; in rows without a doc_id nothing is dropped; rows that repeat a doc_id should have the same
+    text.
     """
-    fields = lambda words: F.transform(words, lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-    words = F.split("line", " ")
-    lines = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", longest_word(F.col("text")).alias("mark"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select("doc_id", "mark", "place", F.when(F.col("line").rlike("[0-9]"), fields(words)).otherwise(words).alias("words"))
-        .where(F.size("words") >= min_words)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, leading)))
-        .withColumn("template", F.xxhash64("words"))
+    parsed = (
+        docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+        .select("doc_id", F.split("text", "\n").alias("lines"))
+        .select("doc_id", mark_of(F.col("lines")).alias("mark"), templates_of(F.col("lines"), min_words, constant).alias("templates"))
+        .checkpoint()
     )
-    equal = recurring(lines, "template", min_documents)
-    in_leaf = lines.join(recurring(lines, "leaf", min_documents), "leaf")
-    tokens = in_leaf.select("leaf", F.posexplode("words").alias("at", "word"))
-    sizes = in_leaf.groupBy("leaf").agg(F.count("*").alias("lines"), F.first(F.size("words")).alias("places"))
-    fixed = (
-        tokens.groupBy("leaf", "at", "word")
-        .count()
-        .join(sizes, "leaf")
-        .where((2 * F.col("count") > F.col("lines")) & (F.col("word") != FIELD))
-        .groupBy("leaf", "places")
-        .agg(F.map_from_entries(F.collect_list(F.struct("at", "word"))).alias("fixed"))
-        .where(F.size("fixed") >= constant * F.col("places"))
+    found = parsed.select("doc_id", "mark", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
+    recurring = (
+        found.groupBy("template", "mark")
+        .agg(F.count("*").alias("documents"))
+        .groupBy("template")
+        .agg(F.count("*").alias("marks"), F.sum("documents").alias("documents"))
+        .where((F.col("marks") >= min_documents) & (2 * F.col("marks") >= F.col("documents")))
     )
-    fits = F.forall(F.map_entries("fixed"), lambda x: F.get("words", x["key"]) == x["value"])
-    found = lines.join(equal, "template").select("doc_id", "place").union(in_leaf.join(fixed, "leaf").where(fits).select("doc_id", "place"))
-    dropped = found.groupBy("doc_id").agg(F.collect_set("place").alias("dropped")).select(F.struct("doc_id", "dropped").alias("found"))
+    hits = found.join(recurring.select("template"), "template").groupBy("doc_id").agg(F.collect_set("template").alias("hits"))
+    places = F.filter(
+        F.transform("templates", lambda x, i: F.when(F.arrays_overlap(x, "hits"), i)), lambda i: i.isNotNull()
+    )
+    dropped = parsed.join(hits, "doc_id").select("doc_id", places.alias("places")).dropDuplicates(["doc_id"])
 
-    whole = docs.select(F.struct("*").alias("row"))
-    own = F.split("row.text", "\n")
-    left = F.filter(own, lambda _, i: ~F.array_contains("found.dropped", i))
-    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
-    made = {c: F.col("row")[c].alias(c) for c in docs.columns} | {"text": text.alias("text")}
-    order = [made[c] for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return whole.join(dropped, F.col("row.doc_id") == F.col("found.doc_id"), "left").select(
-        *order,
-        F.when(F.col("row.text").isNull(), 0).otherwise(F.size(own)).cast("long").alias("n_lines"),
-        F.when(F.col("found").isNull(), 0).otherwise(F.size("found.dropped")).cast("long").alias("n_dropped"),
+    rows = docs.select(F.struct("*").alias("row")).join(
+        dropped.select(F.struct("*").alias("dropped")), F.col("row.doc_id") == F.col("dropped.doc_id"), "left"
+    )
+    lines = F.split("row.text", "\n")
+    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("dropped.places", i)), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(left).alias("text")
+    return rows.select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        F.coalesce(F.when(F.col("row.text").isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped.places"), F.lit(0)).cast("long").alias("n_dropped"),
     )
