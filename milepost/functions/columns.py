@@ -51,6 +51,15 @@ def strict_date(c: Column | str, what: str) -> Column:
     return F.coalesce(lenient_date(col), F.when(col.isNotNull(), failure))
 
 
+def dated_or_fail(c: Column | str, what: str) -> Column:
+    """A filter that keeps every row and fails the job at a date text that strict_date rejects.
+
+    A projected column is not computed for rows that later filters drop, or if nobody reads it. As the
+    first filter of a load, this check sees all rows.
+    """
+    return strict_date(c, what).isNotNull() | _col(c).isNull()
+
+
 def _eight_digits(col: Column) -> Column:
     """Exactly eight ASCII digits (checked without a regular expression)."""
     return (F.length(col) == 8) & (F.translate(col, "0123456789", "") == "")

@@ -19,7 +19,7 @@ CP1252_HIGH_CHARACTERS = (
 # other five bytes of that range are unassigned in code page 1252.
 CP1252_HIGH_BYTES = bytes([0x80, *range(0x82, 0x8D), 0x8E, *range(0x91, 0x9D), 0x9E, 0x9F])
 
-_CP1252_ONLY = "^[\\x{00}-\\x{7F}\\x{A0}-\\x{FF}" + CP1252_HIGH_CHARACTERS + "]*$"
+_CP1252_ONLY = "^[\\x{00}-\\x{7F}\\x{A0}-\\x{FF}" + CP1252_HIGH_CHARACTERS + "]*\\z"
 
 
 def cp1252_storable(c: Column) -> Column:

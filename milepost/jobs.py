@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost import config
 from milepost.config import APPRENTICESHIP, WORKPLACE
 from milepost.operators import calendar, enrollment, load
-from milepost.plans import runs
+from milepost.plans import reports, runs
 from milepost.plans.awards import TermRun
 from milepost.plans.awards import awards_for_terms as _awards_for_terms
 from milepost.sources.tables import Tables
@@ -247,41 +247,65 @@ def awards_for_terms(spark: SparkSession, source: str, first: int = 20163, last:
     return _awards_for_terms(Tables.from_path(spark, source), first, last)
 
 
+def award_counts_by_term(spark: SparkSession, source: str, first: int = 20163, last: int = 20172) -> DataFrame:
+    """New awards and awarded students per term, program and letter, as filed at the end of a term."""
+    return reports.award_counts(awards_for_terms(spark, source, first, last))
+
+
+def esol_awards_for_terms(spark: SparkSession, source: str, first: int = 20163, last: int = 20172) -> DataFrame:
+    """ESOL awards over a range of terms under both window rules, to compare them."""
+    return reports.esol_awards_by_window_rule(Tables.from_path(spark, source), first, last)
+
+
+def student_award_ledger(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """Each student's letters: reported before the term, and newly earned in it."""
+    return reports.student_award_ledger(_run(spark, source, term))
+
+
 # Jobs that write
 
 
+def _source_key(source: str) -> str:
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _target(spark: SparkSession, source: str, job: str) -> str:
+    """The output folder of a job, one for each source."""
+    return f"{runs.output_root(spark)}/{job}/{_source_key(source)}"
+
+
 def award_calculation_run(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    target = f"{runs.output_root(spark)}/award_calculation_run/{term}"
+    target = _target(spark, source, f"award_calculation_run/{term}")
     return runs.award_calculation_run(Tables.from_path(spark, source), target, term)
 
 
 def write_spells(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    target = f"{runs.output_root(spark)}/spells/{term}"
+    target = _target(spark, source, f"spells/{term}")
     return runs.write_spells(Tables.from_path(spark, source), target, term)
 
 
 def write_designations(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    target = f"{runs.output_root(spark)}/designations/{term}"
+    target = _target(spark, source, f"designations/{term}")
     return runs.write_designations(Tables.from_path(spark, source), target, term)
 
 
 def partial_build_load(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    target = f"{runs.output_root(spark)}/partial_build_load/{term}"
+    target = _target(spark, source, f"partial_build_load/{term}")
     return runs.partial_build_load(Tables.from_path(spark, source), target, term)
 
 
 def award_feed_load(spark: SparkSession, source: str) -> DataFrame:
-    target = f"{runs.output_root(spark)}/award_feed_load"
+    target = _target(spark, source, "award_feed_load")
     return runs.award_feed_load(spark, Tables.from_path(spark, source).award_feed, target)
 
 
 def write_award_load(spark: SparkSession, source: str) -> DataFrame:
-    target = f"{runs.output_root(spark)}/write_award_load"
+    target = _target(spark, source, "write_award_load")
     return runs.write_award_load(spark, Tables.from_path(spark, source).award_feed, target)
 
 
 def term_report_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    target = f"{runs.output_root(spark)}/term_report_snapshot"
+    target = _target(spark, source, "term_report_snapshot")
     return runs.term_report_snapshot(Tables.from_path(spark, source), target)
 
 
@@ -308,9 +332,10 @@ def registration_dates_streaming(spark: SparkSession, source: str) -> DataFrame:
     """Registration dates from the registration log read as a stream of appended files.
 
     State and output live under the shared output folder, keyed by the
-    source, so a rerun resumes where the last run stopped.
+    source, so a rerun resumes where the last run stopped. If a file that
+    was read before has changed or is gone, the log is read anew.
     """
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    base = f"{runs.output_root(spark)}/registration_stream/{key}"
+    base = f"{runs.output_root(spark)}/registration_stream/{_source_key(source)}"
     log_files = f"{source.rstrip('/')}/class_log[.]parquet"
-    return registration.registration_dates_streaming(spark, log_files, f"{base}/dates", f"{base}/checkpoint")
+    run = registration.current_run(spark, log_files, f"{base}/files")
+    return registration.registration_dates_streaming(spark, log_files, f"{base}/{run}/dates", f"{base}/{run}/checkpoint")

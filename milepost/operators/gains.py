@@ -45,47 +45,18 @@ def _inside(score: str, band: Band) -> str:
     return f"(CAST({band.lower} AS {_SCORE}) < {score} AND {score} < CAST({band.upper} AS {_SCORE}))"
 
 
-def band_level(score: str, bands: tuple[Band, ...]) -> Column:
-    """The level whose band strictly contains the score column, else NULL (bands are disjoint)."""
-    cases = " ".join(f"WHEN {_inside(score, b)} THEN {b.level}" for b in bands)
-    return F.expr(f"CASE {cases} END")
-
-
 def number_in_class_order(enrollments: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Number each key's enrollments 1..n in class order, with the next one's registration date.
 
-    Adds `position` and `next_registration` (NULL for the last). The order
-    starts with the registration date, so enrollments are first grouped by
-    key and registration month: a hash aggregate gives each month's size and
-    first registration, and a window over those month rows (bounded by the
-    calendar) gives each month's offset and the next month's first
-    registration. Rows are numbered within their key and month, so a key
-    holding a great many enrollments is spread over many tasks rather than
-    sorted in one.
+    Adds `position` and `next_registration` (NULL for the last). Enrollments whose key holds a NULL are
+    numbered together like any others.
     """
-    month = F.trunc("registration_date", "month")
-    with_month = enrollments.withColumn("_month", month)
-    months = with_month.groupBy(*keys, "_month").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("registration_date").alias("_first")
-    )
-    by_month = Window.partitionBy(*keys).orderBy("_month")
-    months = months.select(
-        *keys,
-        "_month",
-        F.coalesce(
-            F.sum("_n").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lead("_first").over(by_month).alias("_next_month_first"),
-    )
     order = [F.col(c).asc_nulls_first() for c in CLASS_ORDER + _TIE_BREAK]
-    within = Window.partitionBy(*keys, "_month").orderBy(*order)
-    numbered = with_month.withColumn("_local", F.row_number().over(within)).withColumn(
-        "_next_local", F.lead("registration_date").over(within)
-    )
-    return numbered.join(months, [*keys, "_month"]).select(
-        *enrollments.columns,
-        (F.col("_offset") + F.col("_local")).cast("int").alias("position"),
-        F.coalesce("_next_local", "_next_month_first").alias("next_registration"),
+    classes = Window.partitionBy(*keys).orderBy(*order)
+    return enrollments.select(
+        "*",
+        F.row_number().over(classes).alias("position"),
+        F.lead("registration_date").over(classes).alias("next_registration"),
     )
 
 

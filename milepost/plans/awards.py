@@ -283,6 +283,18 @@ def term_sequence(first: int, last: int) -> list[int]:
     return out
 
 
+def known_terms(tables: Tables, first: int, last: int) -> list[int]:
+    """The terms of a range in order; fails if there are none, or if one or the term after last is missing."""
+    terms = term_sequence(first, last)
+    if not terms:
+        raise ValueError(f"the range {first}..{last} has no terms")
+    missing = sorted(set(terms) - set(calendar.terms_between(tables.calendar, first, last)))
+    if missing:
+        raise ValueError(f"terms {missing} of the range {first}..{last} are missing from the term calendar")
+    calendar.term_parameters(tables.calendar, last)
+    return terms
+
+
 def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = True) -> DataFrame:
     """New awards for each term of [first, last] in order.
 
@@ -294,12 +306,7 @@ def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = T
     executor recomputes at most one step. Checkpoints go to the session's
     checkpoint folder, which must be shared storage.
     """
-    terms = calendar.terms_between(tables.calendar, first, last)
-    expected = term_sequence(first, last)
-    missing = sorted(set(expected) - set(terms))
-    if missing:
-        raise ValueError(f"terms {missing} of the range {first}..{last} are missing from the term calendar")
-    calendar.term_parameters(tables.calendar, last)
+    terms = known_terms(tables, first, last)
     shared = TermRun(tables, first)
     if checkpoint:
         shared.provide(**{name: getattr(shared, name).checkpoint(eager=True) for name in TermRun.TERM_FREE})

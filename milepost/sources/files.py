@@ -43,6 +43,7 @@ def read_award_feed(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("encoding", "iso-8859-1")
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else lines are only checked as far as columns are read
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.config import OPEN_END_TERM
-from milepost.functions.columns import code, is_blank, lenient_date, strict_date, text_id
+from milepost.functions.columns import code, dated_or_fail, is_blank, lenient_date, strict_date, text_id
 from milepost.functions.terms import next_term, reporting_year_of, state_term_of
 
 
@@ -26,7 +26,7 @@ def _end_term(c: str) -> F.Column:
 
 def load_classes(raw: DataFrame) -> DataFrame:
     """Class enrollments with typed term and dates; invalid grade dates fail the job."""
-    return raw.where(~is_blank("student_id")).select(
+    return raw.where(~is_blank("student_id")).where(dated_or_fail("grade_date", "grade_date")).select(
         "class_isn",
         text_id("student_id").alias("student_id"),
         code("course_id").alias("course_id"),
@@ -41,7 +41,7 @@ def load_classes(raw: DataFrame) -> DataFrame:
 
 def load_class_log(raw: DataFrame) -> DataFrame:
     """Registration actions with parsed dates; invalid log dates fail the job."""
-    return raw.where(~is_blank("student_id")).select(
+    return raw.where(~is_blank("student_id")).where(dated_or_fail("log_date", "log_date")).select(
         text_id("student_id").alias("student_id"),
         text_id("section_id").alias("section_id"),
         code("action").alias("action"),
@@ -51,7 +51,7 @@ def load_class_log(raw: DataFrame) -> DataFrame:
 
 def load_assessments(raw: DataFrame) -> DataFrame:
     """Test sittings with exact decimal scores; invalid test dates fail the job."""
-    return raw.where(~is_blank("student_id")).select(
+    return raw.where(~is_blank("student_id")).where(dated_or_fail("test_date", "test_date")).select(
         "subtest_isn",
         text_id("student_id").alias("student_id"),
         code("test_type").alias("test_type"),

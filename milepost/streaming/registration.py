@@ -12,6 +12,7 @@ loses a row nor counts one twice, and a late, older add never lowers a date.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,33 @@ from milepost.sources.loaders import load_class_log
 from milepost.sources.schemas import RAW_SCHEMAS
 
 
+PARTIAL_SCHEMA = "student_id string, section_id string, registration_date date, batch_id int"
+FILES_SCHEMA = "run int, path string, modificationTime timestamp, length long"
+
+
+def current_run(spark: SparkSession, log_files: str, known_files: str) -> int:
+    """The number of the run that reads log_files, noted with the files it has seen in known_files.
+
+    A stream skips files by name, so appended files continue the last run, and a file that has changed
+    or is gone begins a new one.
+    """
+    files = spark.read.format("binaryFile").load(log_files).select("path", "modificationTime", "length")
+    try:
+        known = spark.read.schema(FILES_SCHEMA).parquet(known_files)
+        run = known.agg(F.max("run")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known, run = spark.createDataFrame([], FILES_SCHEMA), None
+    seen = known.where(F.col("run") == F.lit(run)).drop("run")
+    if run is None or not seen.exceptAll(files).isEmpty():
+        run, new = (run or 0) + 1, files
+    else:
+        new = files.exceptAll(seen)
+    new.select(F.lit(run).alias("run"), "*").write.mode("append").parquet(known_files)
+    return run
+
+
 def _write_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         partial = registration_dates(load_class_log(batch)).withColumn("batch_id", F.lit(batch_id))
@@ -57,7 +85,7 @@ def start_registration_stream(
 
 def current_registration_dates(spark: SparkSession, target: str) -> DataFrame:
     """The registration dates so far: the latest add date over all written batches."""
-    partials = spark.read.parquet(target)
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(target)
     return partials.groupBy("student_id", "section_id").agg(
         F.max("registration_date").alias("registration_date")
     )

@@ -71,7 +71,7 @@ def test_at_most_one_ahs_award_per_pass(spark, raw):
     assert over.where(F.col("count") > F.col("passes")).count() == 0
 
 
-def test_two_level_numbering_equals_one_window(spark):
+def test_classes_are_numbered_in_class_order(spark):
     # One made-up student with many enrollments over several years, plus a second student.
     from datetime import date, timedelta
 
