@@ -102,12 +102,15 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
                 )
 
     blocks = texts.mapInArrow(cut, f"doc_id {doc_id}, start int, phrases int, anchor long, block long")
+    # most anchors are unique; only the others' blocks can be shared. Written first, so that a join can split hot ones
+    repeated_anchors = blocks.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
+    candidates = blocks.join(repeated_anchors, "anchor").checkpoint()
     place = F.xxhash64("doc_id", "start")
-    index = blocks.groupBy("anchor", "block").agg(F.count("*").alias("times"), F.min(place).alias("place"))
-    anchors = index.groupBy("anchor").agg(F.count("*").alias("blocks"), F.sum("times").alias("all")).where(F.col("all") > 1)
+    index = candidates.groupBy("anchor", "block").agg(F.count("*").alias("times"), F.min(place).alias("place"))
+    anchors = index.groupBy("anchor").agg(F.count("*").alias("blocks"))
     # whole: the block occurs elsewhere. partly: other blocks have its anchor; one of its copies stands for all
     shared = (
-        blocks.join(index.join(anchors.select("anchor", "blocks"), "anchor"), ["anchor", "block"])
+        candidates.join(index.join(anchors, "anchor"), ["anchor", "block"])
         .select(
             "doc_id",
             "start",
@@ -144,7 +147,8 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
                 )
 
     wanted = shared.where("partly").groupBy("doc_id").agg(F.collect_list(F.struct("start", "phrases", "anchor", "whole")).alias("wanted"))
-    ends = texts.join(wanted, "doc_id").mapInArrow(phrases, f"doc_id {doc_id}, start int, anchor long, whole boolean, phrase long")
+    named = texts.where(F.col("doc_id").isNotNull())  # alike in both joins, so that texts are shuffled once
+    ends = named.join(wanted, "doc_id").mapInArrow(phrases, f"doc_id {doc_id}, start int, anchor long, whole boolean, phrase long")
     repeated = ends.groupBy("anchor", "phrase").count().where("count > 1").select("anchor", "phrase")
     factors = (
         shared.where("whole")
@@ -154,7 +158,8 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "phrases")).alias("factors"))
     )
     schema = f"doc_id {doc_id}, n_words long, n_removed long, spans array<struct<start: int, length: int>>, kept binary"
-    return texts.join(factors, "doc_id", "left").mapInArrow(without_factors(size), schema).withColumn("kept", F.col("kept").cast("string"))
+    unnamed = texts.where(F.col("doc_id").isNull()).withColumn("factors", F.lit(None).cast(factors.schema["factors"].dataType))
+    return named.join(factors, "doc_id", "left").union(unnamed).mapInArrow(without_factors(size), schema).withColumn("kept", F.col("kept").cast("string"))
 
 
 def without_factors(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
