@@ -8,20 +8,24 @@ in the plan.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Words remembered by a Python worker; when full, it starts anew.
-REMEMBERED = 200_000
+#: The split pattern of the tokenizer, for normalised text.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Words, and parts of words, remembered by a Python worker; when full, it starts anew.
+REMEMBERED, REMEMBERED_PARTS = 100_000, 400_000
 #: Characters that str.split takes for white space and tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -30,9 +34,9 @@ Pattern = tuple[dict[int, int], int]
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that lets no token reach over white space, each word only once.
+    """Encodes texts with a tokenizer of words, where no token reaches over white space or a part of PARTS.
 
-    `definition` is the text of a tokenizer.json file.
+    So each part is encoded only once. `definition` is the text of a tokenizer.json file.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,28 +45,41 @@ class WordTokenizer:
         self.model.no_padding()
         self.whole = [*SEPARATORS, *(t.content for t in self.model.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
+        self.known_parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, each as four bytes, the lowest first."""
         if any(s in text for s in self.whole):
-            return np.array(self.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return self._whole(text)
         words = text.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            new = {w for w in words if w not in self.known}
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(words)
-            given = sorted(new)
-            found = self.model.encode_batch_fast(given, add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, dtype="<u4").tobytes()) for w, x in zip(given, found, strict=True))
-            return b"".join(map(self.known.__getitem__, words))
+            return self._new_words(words)
+
+    def _new_words(self, words: list[str]) -> bytes:
+        """Encode words of which some are new, and remember those."""
+        lower = lambda w: w.lower() if w.isascii() else self.model.normalizer.normalize_str(w)
+        parts = {w: PARTS.findall(lower(w)) for w in set(words) if w not in self.known}
+        new = sorted({p for own in parts.values() for p in own if p not in self.known_parts})
+        found = self.model.encode_batch_fast(new, add_special_tokens=False)
+        new_parts = {p: np.array(x.ids, dtype="<u4").tobytes() for p, x in zip(new, found, strict=True)}
+        made = {w: b"".join([new_parts[p] if p in new_parts else self.known_parts[p] for p in own]) for w, own in parts.items()}
+        ids = b"".join([made[w] if w in made else self.known[w] for w in words])
+        for known, more, most in ((self.known, made, REMEMBERED), (self.known_parts, new_parts, REMEMBERED_PARTS)):
+            if len(known) + len(more) > most:
+                known.clear()
+            known.update(more)
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
 def tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for each definition and Python worker."""
+    """One tokenizer for each definition and Python worker. A task has one core, so the library gets no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
@@ -144,16 +161,13 @@ def fractional_patterns(counts: np.ndarray, rounds: int) -> list[tuple[dict[int,
     return [(dict(k), v) for k, v in found.items()]
 
 
-def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 200) -> list[Pattern]:
-    """Which lengths share a sequence, and in how many sequences, so that all pieces have a place.
+def rounded_plan(counts: np.ndarray, patterns: list[tuple[dict[int, int], float]]) -> list[Pattern]:
+    """Take fractional patterns a whole number of times, and pack the rest by best fit, the longest first.
 
-    The fractional solution is rounded down; the rest is packed by best fit, the longest first. A way to
-    fill a sequence is repeated while its pieces last, so the work depends on the number of different
-    lengths and not on the number of pieces.
+    A way to fill a sequence is repeated while its pieces last, so the work depends on the number of
+    different lengths and not on the number of pieces.
     """
-    left = np.zeros(capacity + 1, dtype=np.int64)
-    for length, count in histogram.items():
-        left[length] = count
+    left = counts.copy()
     plan: list[Pattern] = []
 
     def take(pattern: dict[int, int], most: int | None = None) -> None:
@@ -164,11 +178,11 @@ def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 200) ->
                 left[n] -= times * k
             plan.append((pattern, times))
 
-    for pattern, times in sorted(fractional_patterns(left.astype(float), rounds), key=lambda x: -x[1]):
+    for pattern, times in sorted(patterns, key=lambda x: -x[1]):
         take(pattern, int(times + 1e-9))
     while left.any():
         pattern: Counter[int] = Counter()
-        room = capacity
+        room = len(counts) - 1
         there = np.flatnonzero(left)
         while room and (k := int(np.searchsorted(there, room, side="right"))):
             n = int(there[k - 1])
@@ -181,6 +195,20 @@ def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 200) ->
     return plan
 
 
+def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 100) -> list[Pattern]:
+    """Which lengths share a sequence, and in how many sequences, so that all pieces have a place.
+
+    With few pieces of each length, rounding can cost more than the fractional solution gains; so it is
+    also rounded after its first half and from nothing, and the plan with the fewest sequences counts.
+    """
+    counts = np.zeros(capacity + 1, dtype=np.int64)
+    for length, count in histogram.items():
+        counts[length] = count
+    found = fractional_patterns(counts.astype(float), rounds)
+    plans = [rounded_plan(counts, found[:k]) for k in (len(found), len(found) // 2, 0)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a sequence and an offset in it, so that there are as few sequences as possible.
 
