@@ -8,10 +8,15 @@ in the plan.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,57 +28,53 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: The split pattern of the tokenizer, for normalised text.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Words, and parts of words, remembered by a Python worker; when full, it starts anew.
-REMEMBERED, REMEMBERED_PARTS = 100_000, 400_000
-#: Characters that str.split takes for white space and tokenizers don't.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+PARTS = regex.compile(r"\p{L}+|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]+")
+#: Characters of recent Unicode versions (and rare ones beside them), about which libraries disagree.
+NEW_CHARACTERS = re.compile(
+    "[\u0558\u058b\u058c\u07fd\u088f\u0897-\u089b\u08cf-\u08d3\u0c3c\u0c5c\u0cdc\u0d3b\u0d3c\u0eba\u1715\u1abf-\u1aeb\u1c89"
+    "\u1df6-\u1dfa\u208f\u209d-\u209f\ua7cb-\ua7e2\ua7f1\ua82c\uab6c\uab6d\U000107bb-\U0001efff\U0001fb00-\U0010ffff]"
+)
+#: Parts of texts remembered by a Python worker. When it is full, those met first stay: most are frequent.
+REMEMBERED, STAYING = 600_000, 150_000
 
 #: A way to fill a sequence: how many pieces of each length; and how many sequences are filled so.
 Pattern = tuple[dict[int, int], int]
 
 
+def packed_ids(model: Tokenizer, texts: list[str]) -> list[bytes]:
+    found = model.encode_batch_fast(texts, add_special_tokens=False)
+    return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer of words, where no token reaches over white space or a part of PARTS.
+    """Encodes texts with a tokenizer of words, where no token reaches over the border of a part of PARTS.
 
     So each part is encoded only once. `definition` is the text of a tokenizer.json file.
     """
 
     def __init__(self, definition: str) -> None:
-        self.model = Tokenizer.from_str(definition)
-        self.model.no_truncation()
-        self.model.no_padding()
-        self.whole = [*SEPARATORS, *(t.content for t in self.model.get_added_tokens_decoder().values())]
+        self.whole = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        # parts are normalised and split already, so their bytes go straight to the model
+        spec = json.loads(definition)
+        spec |= {"normalizer": None, "pre_tokenizer": spec["pre_tokenizer"]["pretokenizers"][-1]}
+        self.part = Tokenizer.from_str(json.dumps(spec))
+        for model in (self.whole, self.part):
+            model.no_truncation()
+            model.no_padding()
         self.known: dict[str, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, each as four bytes, the lowest first."""
-        if any(s in text for s in self.whole):
-            return self._whole(text)
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return self._new_words(words)
-
-    def _new_words(self, words: list[str]) -> bytes:
-        """Encode words of which some are new, and remember those."""
-        lower = lambda w: w.lower() if w.isascii() else self.model.normalizer.normalize_str(w)
-        parts = {w: PARTS.findall(lower(w)) for w in set(words) if w not in self.known}
-        new = sorted({p for own in parts.values() for p in own if p not in self.known_parts})
-        found = self.model.encode_batch_fast(new, add_special_tokens=False)
-        new_parts = {p: np.array(x.ids, dtype="<u4").tobytes() for p, x in zip(new, found, strict=True)}
-        made = {w: b"".join([new_parts[p] if p in new_parts else self.known_parts[p] for p in own]) for w, own in parts.items()}
-        ids = b"".join([made[w] if w in made else self.known[w] for w in words])
-        for known, more, most in ((self.known, made, REMEMBERED), (self.known_parts, new_parts, REMEMBERED_PARTS)):
-            if len(known) + len(more) > most:
-                known.clear()
-            known.update(more)
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if any(s in text for s in self.special) or not text.isascii() and NEW_CHARACTERS.search(text):
+            return packed_ids(self.whole, [text])[0]
+        # a capital sigma is lowered alike everywhere in a word, which str.lower doesn't do
+        parts = PARTS.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        if len(self.known) > REMEMBERED:
+            self.known = dict(islice(self.known.items(), STAYING))
+        if new := list(set(parts).difference(self.known)):
+            self.known.update(zip(new, packed_ids(self.part, new), strict=True))
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)

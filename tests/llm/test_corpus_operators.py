@@ -83,6 +83,17 @@ def test_tokens_match_the_library_and_come_back(docs):
         assert back[i]["text"] == (t or "")
 
 
+def test_word_tokens_match_the_library_for_every_character(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 5_000)
+    monkeypatch.setattr(packing, "STAYING", 1_000)
+    words = packing.WordTokenizer(tokenizer_definition("word_bpe_49k.json"))
+    texts = ["", " ", "It'S they'LL '", "a<|endoftext|>b", "\u039f\u03a3 \u03a3\u03b1"]
+    # each character inside a word, before a suffix and under an accent
+    texts += [f"a{c}B !{c}'s e{c}\u0301 " for c in map(chr, range(0x20000)) if not "\ud800" <= c <= "\udfff"]
+    expected = words.whole.encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, x in zip(texts, expected, strict=True) if words.encode(t) != np.array(x.ids, dtype="<u4").tobytes()] == []
+
+
 def test_packing_leaves_no_gap(docs):
     definition = tokenizer_definition("word_bpe_49k.json")
     library = Tokenizer.from_str(definition)
