@@ -32,9 +32,13 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, source: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of each group of documents that share most of their n-grams, the one with the smallest doc_id."""
+    """Of each group of documents that share most of their n-grams, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id are copies, of which one stays. Rows without a doc_id all stay.
+    """
     kept = ngram_join.similar_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
