@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
+import random
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.links import components
+
 #: Stands for a word that varies.
 FIELD = "<*>"
+#: Word pairs that describe a text.
+SKETCH = 128
+#: Bands and hashes a band by which near-duplicates meet; texts that share 80 % of their pairs miss in 3 of 100,000 cases.
+BANDS, ROWS = 20, 4
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed once, also if lambdas in it use the value."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
 
 
-def mark_of(lines: Column) -> Column:
-    """A mark of a document that its edited copies mostly share and others don't: its longest line's longest word."""
-    longest = lambda parts: F.array_max(F.transform(parts, lambda x: F.struct(F.length(x).alias("size"), x.alias("part"))))["part"]
-    return F.xxhash64(longest(F.split(longest(lines), " ")))
+def sketch_of(text: Column) -> Column:
+    """A sample of a text's word pairs, as hashes: those with the least hash, so that edited copies have nearly the same."""
+    words = F.split(F.translate(text, "\n", " "), " ")
+    pairs = F.array_distinct(given(words, lambda known: F.transform(known, lambda w, i: F.hash(w, F.get(known, i + 1)))))
+    return F.transform(F.slice(F.sort_array(pairs), 1, SKETCH), lambda x: F.hash(x))
+
+
+def near_duplicate_classes(texts: DataFrame) -> DataFrame:
+    """Group texts that share at least two thirds of their word pairs with another one of the group.
+
+    `texts` has id and sketch (see `sketch_of`), each id once. Returns id and class for all of them.
+    """
+    draw = random.Random(0)
+    seeds = F.array(*[F.lit(draw.randrange(-(2**31), 2**31)) for _ in range(BANDS * ROWS)])
+    least = F.transform(seeds, lambda c: F.array_min(F.transform("sketch", lambda x: x.bitwiseXOR(c))))
+    numbers = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    bands = given(least, lambda known: F.transform(numbers, lambda i: F.xxhash64(i, F.slice(known, i * ROWS + 1, F.lit(ROWS)))))
+    keys = texts.select("id", F.explode(bands).alias("key")).checkpoint()
+    first = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    met = keys.join(first, "key").where("id != first").select("id", "first").distinct()
+    both = met.join(texts, "id").join(texts.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
+    alike = F.size(F.array_intersect("sketch", "other")) >= 0.4 * (F.size("sketch") + F.size("other"))
+    groups = components(both.where(alike).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return texts.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
 
 
 def templates_of(lines: Column, min_words: int, constant: float) -> Column:
@@ -46,10 +80,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: in
     """Drop lines whose template recurs across documents.
 
     Lines are parsed by a tree of fixed depth (see `templates_of`): by their number of words, the leading
-    words and the words after a variable field. A template recurs if at least `min_documents` documents
-    have it that have little else in common. Copies of a document share all their lines, which makes none
-    of them a notice; so documents with the same mark (see `mark_of`) count once, and there must be at
-    least half as many marks as documents.
+    words and the words after a variable field. A template recurs if at least `min_documents` different
+    documents have it. Copies of a document share their lines, which makes none of them a notice; so a
+    group of near-duplicates (see `near_duplicate_classes`) counts once, however large it is.
 
     `docs` has doc_id and text, and may have other columns, which are kept (n_lines and n_dropped are
     replaced). Returns its rows with the text left, n_lines and n_dropped. A null text stays null and has
@@ -58,17 +91,24 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: in
     """
     parsed = (
         docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", F.split("text", "\n").alias("lines"))
-        .select("doc_id", mark_of(F.col("lines")).alias("mark"), templates_of(F.col("lines"), min_words, constant).alias("templates"))
+        .select("doc_id", F.split("text", "\n").alias("lines"), sketch_of(F.col("text")).alias("sketch"))
+        .select("doc_id", "sketch", templates_of(F.col("lines"), min_words, constant).alias("templates"))
         .checkpoint()
+        .withColumn("id", F.xxhash64("sketch"))
     )
-    found = parsed.select("doc_id", "mark", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
+    found = parsed.select("doc_id", "id", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
+    # texts with equal sketches are one; only those with a frequent template need a class
+    holders = found.select("id", "template").distinct()
+    frequent = holders.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
+    holders = holders.join(frequent, "template").checkpoint()
+    texts = parsed.select("id", "sketch").join(holders.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     recurring = (
-        found.groupBy("template", "mark")
-        .agg(F.count("*").alias("documents"))
+        holders.join(near_duplicate_classes(texts), "id")
+        .select("template", "class")
+        .distinct()
         .groupBy("template")
-        .agg(F.count("*").alias("marks"), F.sum("documents").alias("documents"))
-        .where((F.col("marks") >= min_documents) & (2 * F.col("marks") >= F.col("documents")))
+        .count()
+        .where(F.col("count") >= min_documents)
     )
     hits = found.join(recurring.select("template"), "template").groupBy("doc_id").agg(F.collect_set("template").alias("hits"))
     places = F.filter(

@@ -136,6 +136,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert found[i]["text"] == ("\n".join(x for x in t.split("\n") if "our site" not in x) if i < 30 else t)
 
 
+def test_a_notice_goes_from_many_copies_and_from_short_documents(spark):
+    draw = random.Random(6)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    copied, notice, long_notice = line(40), "Please read our terms", "Subscribersonly " + line(7)
+    texts = [f"{copied}\n{notice}"] * 40 + [f"{line(40)}\n{notice}" for _ in range(12)] + [f"{line(6)}\n{long_notice}" for _ in range(12)]
+    found = by_id(line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(len(texts))] == [t.split("\n")[0] for t in texts]
+
+
 def test_licenses(spark):
     texts = ["x All rights\nreserved. CC-BY", "Released under the MIT License.", "the mit", None, "", "cc. by cc by"]
     found = by_id(license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
