@@ -54,11 +54,13 @@ def templates_of(lines: Column, min_words: int, constant: float) -> Column:
 
     All have the number of words and the leading words. The first fixes all other words, too; the others
     leave a variable field of a share of 1 - `constant` in the middle or at the end. Words with digits
-    are variable in all of them. Lines of fewer than `min_words` words have no template, those of fewer
-    than twice as many only the first.
+    are variable in all of them. Lines of fewer than twice `min_words` words have only the first, and in
+    those of fewer than `min_words` words digits are fixed, too. Blank lines have none.
     """
+    long = lambda x: F.size(F.split(x, " ")) >= min_words
     masked = F.transform(
-        lines, lambda x: F.split(F.when(x.rlike("[0-9]"), F.regexp_replace(x, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(x), " ")
+        lines,
+        lambda x: F.split(F.when(x.rlike("[0-9]") & long(x), F.regexp_replace(x, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(x), " "),
     )
 
     def keys(words: Column) -> Column:
@@ -68,7 +70,7 @@ def templates_of(lines: Column, min_words: int, constant: float) -> Column:
         middle = F.xxhash64(F.lit("middle"), n, F.slice(words, 1, ahead), F.slice(words, n - fixed + ahead + 1, fixed - ahead))
         end = F.xxhash64(F.lit("end"), n, F.slice(words, 1, fixed))
         return (
-            F.when(n < min_words, F.array().cast("array<long>"))
+            F.when(~F.exists(words, lambda w: F.trim(w) != ""), F.array().cast("array<long>"))
             .when(n < 2 * min_words, F.array(F.xxhash64(words)))
             .otherwise(F.array(F.xxhash64(words), middle, end))
         )

@@ -145,6 +145,14 @@ def test_a_notice_goes_from_many_copies_and_from_short_documents(spark):
     assert [found[i]["text"] for i in range(len(texts))] == [t.split("\n")[0] for t in texts]
 
 
+def test_short_recurring_lines_go_and_blank_ones_stay(spark):
+    draw = random.Random(8)
+    line = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(12))
+    texts = [f"{line()}\n\nRead more\nPart {i}" for i in range(12)]
+    found = by_id(line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(12)] == [t.replace("Read more\n", "") for t in texts]
+
+
 def test_licenses(spark):
     texts = ["x All rights\nreserved. CC-BY", "Released under the MIT License.", "the mit", None, "", "cc. by cc by"]
     found = by_id(license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
