@@ -29,7 +29,22 @@ def unit_vector(values: list[float | None] | None) -> np.ndarray | None:
     return v / np.linalg.norm(v)
 
 
-def choose_pivots(vectors: DataFrame, pivots: int | None) -> np.ndarray:
+def thinned(vectors: np.ndarray, similarity: float) -> np.ndarray:
+    """Vectors of which no two have a cosine of `similarity` or more, the first ones kept."""
+    kept = vectors[:0]
+    for at in range(0, len(vectors), 256):
+        part = vectors[at : at + 256]
+        if len(kept):
+            part = part[(part @ kept.T).max(axis=1) < similarity]
+        close, own = part @ part.T >= similarity, []
+        for i in range(len(part)):
+            if not close[i, own].any():
+                own.append(i)
+        kept = np.concatenate([kept, part[own]])
+    return kept
+
+
+def choose_pivots(vectors: DataFrame, pivots: int | None, similarity: float) -> np.ndarray:
     """Vectors taken by a hash of their id: 4 sqrt(n) of them, or as many as asked for.
 
     With so many, the number of vectors near the same two pivots doesn't grow with the table.
@@ -41,7 +56,7 @@ def choose_pivots(vectors: DataFrame, pivots: int | None) -> np.ndarray:
     rows = vectors.where(place < int(share * 1_000_000_000)).orderBy(place, "vec_id").select("embedding").limit(wanted).collect()
     found = [v for r in rows if (v := unit_vector(r["embedding"])) is not None]
     size = max([0, *(len(v) for v in found)])
-    return np.array([v for v in found if len(v) == size]).reshape(-1, size)
+    return thinned(np.array([v for v in found if len(v) == size]).reshape(-1, size), similarity)
 
 
 def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8, pivots: int | None = None) -> DataFrame:
@@ -61,7 +76,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8,
     rows = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("int").alias("label")
     )
-    points = rows.sparkSession.sparkContext.broadcast(choose_pivots(rows, pivots))
+    points = rows.sparkSession.sparkContext.broadcast(choose_pivots(rows, pivots, similarity))
 
     def usable(values: list, label: int | None) -> np.ndarray | None:
         v = unit_vector(values) if label is not None else None
