@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.links import linked_groups
+from milepost.llm.words import mixed
 
 #: The most reference points; a key holds two of their numbers in 13 bits each.
 MOST_PIVOTS = 8192
@@ -44,19 +45,25 @@ def thinned(vectors: np.ndarray, similarity: float) -> np.ndarray:
     return kept
 
 
-def choose_pivots(vectors: DataFrame, pivots: int | None, similarity: float) -> np.ndarray:
-    """Vectors taken by a hash of their id: 4 sqrt(n) of them, or as many as asked for.
+def choose_pivots(vectors: DataFrame, pivots: int | None, similarity: float) -> dict[int, np.ndarray]:
+    """For each length, vectors taken by a hash of their id: 4 sqrt(n) of them, or as many as asked for.
 
-    With so many, the number of vectors near the same two pivots doesn't grow with the table.
+    With so many, the number of vectors near the same two pivots doesn't grow with the table. Of those
+    that are close to each other one stays, so that a large group of near copies has one pivot.
     """
-    n = vectors.count()
-    wanted = min(pivots or max(64, round(4 * math.sqrt(n))), MOST_PIVOTS)
-    share = min(1.0, 1.2 * wanted / max(n, 1))
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_000))
-    rows = vectors.where(place < int(share * 1_000_000_000)).orderBy(place, "vec_id").select("embedding").limit(wanted).collect()
-    found = [v for r in rows if (v := unit_vector(r["embedding"])) is not None]
-    size = max([0, *(len(v) for v in found)])
-    return thinned(np.array([v for v in found if len(v) == size]).reshape(-1, size), similarity)
+    size, place = F.size("embedding"), F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_000))
+    usable = vectors.where((size > 0) & F.exists("embedding", lambda x: x != 0) & F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    wanted = {r["size"]: (min(pivots or max(64, round(4 * math.sqrt(r["count"]))), MOST_PIVOTS), r["count"]) for r in usable.groupBy(size.alias("size")).count().collect()}
+    if not wanted:
+        return {}
+    limits = [(n, int(min(1.0, 1.2 * most / count) * 1_000_000_000)) for n, (most, count) in wanted.items()]
+    shares = vectors.sparkSession.createDataFrame(limits, "size int, share long")
+    rows = usable.select("vec_id", "embedding", size.alias("size"), place.alias("place")).join(F.broadcast(shares), "size").where("place < share")
+    found: dict[int, list[np.ndarray]] = {n: [] for n in wanted}
+    for r in rows.orderBy("place", "vec_id").select("size", "embedding").toLocalIterator():
+        if len(found[r["size"]]) < wanted[r["size"]][0]:
+            found[r["size"]].append(unit_vector(r["embedding"]))
+    return {n: thinned(np.array(v), similarity) for n, v in found.items() if v}
 
 
 def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8, pivots: int | None = None) -> DataFrame:
@@ -70,7 +77,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8,
     `vectors` has vec_id, embedding and label (an integer); other columns are not read. Returns vec_id,
     n_links (other vectors linked directly), component_id (the smallest vec_id that links lead to, its own
     included) and kept (whether it is that one). Vectors without a label, without a direction (null, zero,
-    or with null or non-finite components) or of another length than the pivots have no links. Rows
+    or with null or non-finite components) have no links; others link with those of their length. Rows
     without a vec_id are left out.
     """
     rows = vectors.where(F.col("vec_id").isNotNull()).select(
@@ -80,22 +87,24 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8,
 
     def usable(values: list, label: int | None) -> np.ndarray | None:
         v = unit_vector(values) if label is not None else None
-        return v if v is not None and len(v) == points.value.shape[1] else None
+        return v if v is not None and len(v) in points.value else None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k = min(near, len(points.value))
-        pairs = np.array(list(combinations(range(k), 2)) or [(0, 0)])
         for batch in batches:
             labels = batch["label"].to_pylist()
             found = [usable(v, x) for v, x in zip(batch["embedding"].to_pylist(), labels, strict=True)]
             keys: list[np.ndarray | None] = [None] * len(found)
-            own = [i for i, v in enumerate(found) if v is not None]
-            for at in range(0, len(own), 256):
-                part = own[at : at + 256]
-                close = np.array([found[i] for i in part]) @ points.value.T
-                closest = np.sort(np.argpartition(-close, k - 1, axis=1)[:, :k], axis=1)
-                for i, p in zip(part, closest, strict=True):
-                    keys[i] = (labels[i] << 26) | (p[pairs[:, 0]] << 13) | p[pairs[:, 1]]
+            for size in {len(v) for v in found if v is not None}:
+                pivot, own = points.value[size], [i for i, v in enumerate(found) if v is not None and len(v) == size]
+                k = min(near, len(pivot))
+                pairs = np.array(list(combinations(range(k), 2)) or [(0, 0)])
+                mark = mixed(np.array([size], dtype=np.uint64)).view(np.int64)
+                for at in range(0, len(own), 256):
+                    part = own[at : at + 256]
+                    close = np.array([found[i] for i in part]) @ pivot.T
+                    closest = np.sort(np.argpartition(-close, k - 1, axis=1)[:, :k], axis=1)
+                    for i, p in zip(part, closest, strict=True):
+                        keys[i] = ((labels[i] << 26) | (p[pairs[:, 0]] << 13) | p[pairs[:, 1]]) ^ mark
             same = [None if v is None else xxhash.xxh3_128_digest(v.tobytes() + x.to_bytes(4, "little", signed=True)) for v, x in zip(found, labels, strict=True)]
             yield pa.record_batch({"id": batch["vec_id"], "same": pa.array(same, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
@@ -109,8 +118,12 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93, near: int = 8,
         return some.join(rows.withColumnRenamed("vec_id", "id"), "id").mapInArrow(add_vector, schema)
 
     def linked(features: list[bytes]) -> np.ndarray:
-        v = np.array([np.frombuffer(f) for f in features])
-        return v @ v.T >= similarity
+        sizes, out = np.array([len(f) for f in features]), np.zeros((len(features), len(features)), dtype=bool)
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            v = np.array([np.frombuffer(features[i]) for i in own])
+            out[np.ix_(own, own)] = v @ v.T >= similarity
+        return out
 
     found = linked_groups(rows.mapInArrow(sketch, "id long, same binary, keys array<long>"), with_vector, linked)
     return found.select(

@@ -125,15 +125,16 @@ def test_similar_vectors(spark):
     assert all(found[100 + i]["component_id"] == i and not found[100 + i]["kept"] for i in range(10))
 
 
-def test_vectors_of_a_large_group_are_linked(spark):
+def test_vectors_of_a_large_group_and_of_other_lengths_are_linked(spark):
     draw = np.random.default_rng(3)
     hot = draw.normal(size=32)
-    vectors = [hot + draw.normal(size=32) * 0.15 for _ in range(1000)] + [*draw.normal(size=(2000, 32))]
+    vectors = [hot + draw.normal(size=32) * 0.15 for _ in range(1000)] + [*draw.normal(size=(2000, 32))] + [np.arange(1.0, 41.0)] * 2
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     found = by_id(similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")), "vec_id")
     unit = np.array([v / np.linalg.norm(v) for v in vectors[:3000]])
     expected = (unit @ unit.T >= 0.93).sum() - 3000
     assert sum(found[i]["n_links"] for i in range(3000)) >= 0.98 * expected
+    assert found[3000]["n_links"] == found[3001]["n_links"] == 1
 
 
 def test_recurring_lines_go_and_copies_stay(spark):
