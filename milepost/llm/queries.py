@@ -6,6 +6,7 @@ returns its result for every row. Texts and token ids are reported by their chec
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +17,17 @@ from milepost.llm import (
     embedding_dedup,
     exact_dedup,
     html_text,
+    language_id,
     license_scan,
     line_dedup,
     ngram_join,
     packing,
     quality,
+    source_divergence,
     substring_dedup,
+    vector_codes,
 )
+from milepost.operators.lookups import bounded_broadcast
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -105,3 +110,32 @@ def recurring_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     docs = table(spark, source, "documents").select("doc_id", "text")
     return line_dedup.drop_recurring_lines(docs)
+
+
+def vector_code_table(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding's code of eight bytes, its error, and the error of all embeddings with its label."""
+    vectors = table(spark, source, "embeddings").select("vec_id", "embedding", "label", F.size("embedding").alias("length"))
+    books = vector_codes.fit(vectors)
+    coded = vector_codes.encode(vectors, books).checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    checksum = F.lit(None).cast("string")
+    for length, book in books.items():
+        numbers = ",".join(map(str, book.ravel().tolist()))
+        checksum = F.when(F.col("length") == length, hashlib.sha256(numbers.encode()).hexdigest()).otherwise(checksum)
+    return coded.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", checksum.alias("codebooks_sha256")
+    )
+
+
+def source_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """How much the sources of each language differ, and by which words."""
+    return source_divergence.source_divergence(table(spark, source, "documents"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by a model that learns from documents outside the held-out third."""
+    docs = table(spark, source, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(~held_out(F.col("doc_id"))))
+    return language_id.predict(docs.drop("lang"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
+    )
