@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +19,30 @@ SIZES = (1, 2, 3, 4)
 BITS = 16
 #: Characters of a text that are hashed at once.
 _BLOCK = 1 << 20
-_NO_LETTERS = re.compile(r"[\W\d_]+")
 #: The language of a text without letters.
 UNKNOWN = "und"
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), dtype=bool)
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of a whole text, and how often each occurs.
+    """The hashed n-grams of a whole text, and how often each occurs. A text without letters has none.
 
     Case doesn't count, and all that isn't a letter counts as one space, also at the text's ends.
     """
-    plain = f" {_NO_LETTERS.sub(' ', text.lower()).strip()} "
-    codes = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-    counts = np.zeros(1 << BITS, dtype=np.int64)
-    for start in range(0, len(codes), _BLOCK):
-        for size in SIZES:
-            hashes = phrase_hashes(codes[start : start + _BLOCK + size - 1], size)
-            counts += np.bincount((hashes >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS)
-    found = np.flatnonzero(counts)
-    return found, counts[found]
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letter = _letters()[codes]
+    if not letter.any():
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    codes = np.where(letter, codes, 1).astype(np.uint64)[letter | np.append(True, letter[:-1])]
+    parts = [phrase_hashes(codes[at : at + _BLOCK + n - 1], n) >> np.uint64(64 - BITS) for at in range(0, len(codes), _BLOCK) for n in SIZES]
+    ngrams = np.sort(np.concatenate([p.astype(np.uint16) for p in parts]), kind="stable")
+    first = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+    return ngrams[first].astype(np.int64), np.diff(first, append=len(ngrams))
 
 
 @dataclass
@@ -118,10 +123,6 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": batch["lang"], "ngrams": ngrams, "counts": counts})
 
 
-def has_letter(text: str = "text"):
-    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-
-
 def fit(docs: DataFrame, max_examples: int = 4_000) -> LanguageModel:
     """Learn from documents (doc_id, text, lang). Rows without a language or without letters are not used.
 
@@ -129,7 +130,7 @@ def fit(docs: DataFrame, max_examples: int = 4_000) -> LanguageModel:
     `max_examples`, with as many of each language as far as there are so many, chosen by a hash of doc_id.
     Every fifth of them is kept back to calibrate the probabilities.
     """
-    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & has_letter())
+    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages, documents = sorted(sizes), sum(sizes.values())
     idf = np.full(1 << BITS, np.log(1 + documents) + 1)
@@ -164,18 +165,17 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `und` with score 0, and so do all texts if the model has seen no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.drop("lang_pred", "score", "_letters").withColumn("_letters", has_letter())
-    kept = [f for f in given.schema.fields if f.name != "_letters"]
+    given = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             found, scores = [], []
-            for text, letters in zip(batch["text"].to_pylist(), batch["_letters"].to_pylist()):
-                likely = model.probabilities(*ngram_counts(text)) if letters and model.languages else np.zeros(1)
+            for text in batch["text"].to_pylist():
+                ngrams, counts = ngram_counts(text or "")
+                likely = model.probabilities(ngrams, counts) if len(ngrams) and model.languages else np.zeros(1)
                 found.append(model.languages[int(likely.argmax())] if likely.any() else UNKNOWN)
                 scores.append(float(likely.max()))
-            new = {"lang_pred": pa.array(found, pa.string()), "score": pa.array(scores, pa.float64())}
-            yield pa.record_batch({f.name: batch[f.name] for f in kept} | new)
+            yield batch.append_column("lang_pred", pa.array(found, pa.string())).append_column("score", pa.array(scores, pa.float64()))
 
-    return given.mapInArrow(run, StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    return given.mapInArrow(run, StructType([*given.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
