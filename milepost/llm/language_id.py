@@ -138,9 +138,14 @@ def fit(docs: DataFrame, max_examples: int = 4_000) -> LanguageModel:
     counted = having.toArrow()
     idf[counted["ngram"].to_numpy()] -= np.log(1 + counted["documents"].to_numpy())
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = known.select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(order))
-    chosen = ranked.where(F.col("rank") <= max(max_examples // max(len(languages), 1), 1))
+    each = max(max_examples // max(len(languages), 1), 1)
+    # about twice as many as needed of each language, so that no task ranks all documents of one
+    shares = [x for lang, size in sizes.items() for x in (F.lit(lang), F.lit(2 * each / size))]
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    near = known.select("doc_id", "lang").where(place < F.create_map(*shares)[F.col("lang")]) if sizes else known
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    ranked = near.select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(order))
+    chosen = ranked.where(F.col("rank") <= each)
     rows = known.join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"])
     sample = rows.select("rank", "lang", "text").orderBy("rank", "lang").select("lang", "text")
     found = sample.mapInArrow(_examples, "lang string, ngrams binary, counts binary").toArrow()
