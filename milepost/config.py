@@ -7,7 +7,7 @@ presets share one level-gain pipeline and differ only in these values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 DEFAULT_TERM = 20171
@@ -72,19 +72,21 @@ ABE_LETTERS = {
 
 @dataclass(frozen=True)
 class GainProgram:
-    """Settings of one level-gain program (ESOL or ABE)."""
+    """Rules of one level-gain program (ESOL or ABE)."""
 
     name: str
     cip_code: str
-    bands: tuple
+    bands: tuple[Band, ...]
+    # Letters of levels 0, 1, ... per subject; None where the program has no subjects.
+    letters: tuple[tuple[str | None, tuple[str, ...]], ...]
     pretest_months: int
     window_start: str  # "history_position" or "own"
-    cutover_term: int = DEFAULT_TERM
+    spell: str  # "recent" or "gap": which rule finds the start of the current enrollment
+    edges_qualify: bool = False  # whether a pretest on a bound of the band qualifies
 
 
-ESOL = GainProgram("ESOL", CIP_ESOL, ESOL_BANDS, 11, "history_position")
-ESOL_OWN_WINDOW = GainProgram("ESOL", CIP_ESOL, ESOL_BANDS, 11, "own")
-ABE = GainProgram("ABE", CIP_ABE, ABE_BANDS, 12, "own")
+ESOL = GainProgram("ESOL", CIP_ESOL, ESOL_BANDS, ((None, ESOL_LETTERS),), 11, "history_position", "recent")
+ABE = GainProgram("ABE", CIP_ABE, ABE_BANDS, tuple(ABE_LETTERS.items()), 12, "own", "gap")
 
 
 @dataclass(frozen=True)
@@ -94,12 +96,33 @@ class CompletionRule:
     point_type: str
     cip_code: str
     program: str
+    own_code: bool = False  # whether only earlier reports under this award code block an award
 
 
 APPRENTICESHIP = CompletionRule("L9", CIP_APPRENTICESHIP, "L9")
 WORKPLACE = CompletionRule("LE", CIP_WORKPLACE, "LE")
 
 
+@dataclass(frozen=True)
+class AwardRules:
+    """One set of the rules that a college may change from run to run."""
+
+    esol: GainProgram = ESOL
+    abe: GainProgram = ABE
+    completions: tuple[CompletionRule, ...] = (APPRENTICESHIP, WORKPLACE)
+
+
+RULES = AwardRules()
+
+# Rule changes under discussion, each of which alters one rule.
+ALTERNATIVE_RULES = {
+    "esol_spell": replace(RULES, esol=replace(ESOL, spell="gap")),
+    "inclusive_bands": replace(RULES, esol=replace(ESOL, edges_qualify=True), abe=replace(ABE, edges_qualify=True)),
+    "esol_lookback": replace(RULES, esol=replace(ESOL, pretest_months=12)),
+    "completion_cip": replace(RULES, completions=tuple(replace(c, own_code=True) for c in RULES.completions)),
+}
+
+
 # Award load table: the seven filled columns with their widths, then the
 # twelve columns the load leaves NULL, with their types.
 LOAD_FILLED_WIDTHS = (

@@ -14,11 +14,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost import config
-from milepost.config import APPRENTICESHIP, WORKPLACE
 from milepost.operators import calendar, enrollment, load
 from milepost.plans import reports, runs
+from milepost.plans.award_runs import awards_for_terms as _awards_for_terms
 from milepost.plans.awards import TermRun
-from milepost.plans.awards import awards_for_terms as _awards_for_terms
 from milepost.sources.tables import Tables
 from milepost.streaming import registration
 
@@ -216,31 +215,31 @@ def ahs_prefix_matches(spark: SparkSession, source: str, term: int = T) -> DataF
 
 
 def esol_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).esol_awards()
+    return _run(spark, source, term).awards("ESOL")
 
 
 def esol_awards_own_window(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).esol_awards(start="own")
+    return _run(spark, source, term).awards("ESOL", window_start="own")
 
 
 def abe_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).abe_awards()
+    return _run(spark, source, term).awards("ABE")
 
 
 def ahs_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).ahs_awards()
+    return _run(spark, source, term).awards("AHS")
 
 
 def apprenticeship_completion_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).completion_awards(APPRENTICESHIP)
+    return _run(spark, source, term).awards("L9")
 
 
 def workplace_completion_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).completion_awards(WORKPLACE)
+    return _run(spark, source, term).awards("LE")
 
 
 def term_awards(spark: SparkSession, source: str, term: int = T) -> DataFrame:
-    return _run(spark, source, term).term_awards()
+    return _run(spark, source, term).awards()
 
 
 def awards_for_terms(spark: SparkSession, source: str, first: int = 20163, last: int = 20172) -> DataFrame:
@@ -262,6 +261,21 @@ def student_award_ledger(spark: SparkSession, source: str, term: int = T) -> Dat
     return reports.student_award_ledger(_run(spark, source, term))
 
 
+def award_policy_changes(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """A term's awards that would be gained or lost under each rule change under discussion."""
+    return reports.policy_changes(Tables.from_path(spark, source), term, config.ALTERNATIVE_RULES)
+
+
+def class_gain_outcomes(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """What became of each ESOL and ABE class of a term."""
+    return reports.class_gain_outcomes(Tables.from_path(spark, source), term)
+
+
+def award_report_reconciliation(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """A term's computed awards beside those reported to the state."""
+    return reports.report_reconciliation(Tables.from_path(spark, source), term)
+
+
 # Jobs that write
 
 

@@ -2,8 +2,8 @@
 
 A passed course takes the first letter of its matching ladders that the
 student does not hold yet, and that letter then counts as held. The order
-of passes matters, so the allocation is a fold over each student's passes
-of the term, sorted by grade date and course. The fold runs as one
+of passes matters, so the allocation is a fold over each student's passes,
+sorted by term, grade date and course. The fold runs as one
 `aggregate` expression per student; its state is that student's held
 letters and awards. Only passes that can still earn a letter enter the
 fold (see `useful_passes`), so its input is bounded by the catalog, not by
@@ -16,29 +16,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.config import CIP_AHS, ICS_AHS
+from milepost.functions.columns import letter_key
 from milepost.operators.enrollment import in_force
+from milepost.operators.lookups import bounded_broadcast
 
-_AWARD = "struct<letter:string,completion_date:date>"
+_AWARD = "struct<letter:string,completion_date:date,term:int>"
 
 
-def award_ladders(catalog: DataFrame, term: int) -> DataFrame:
-    """Letter ladders in force at T: per course prefix, letters by ascending sequence.
+def ladders_by_term(catalog: DataFrame, terms: list[int]) -> DataFrame:
+    """Letter ladders in force at each term: per course prefix, letters by ascending sequence.
 
     The prefix is the catalog course ID with every '*' removed. Missing
     sequence numbers are skipped; of two rows on one sequence number only the
     greatest letter stays.
     """
-    rows = catalog.where(
-        (F.col("point_type") == "LS")
-        & in_force(F.lit(term), F.col("eff_term"), F.col("end_term"))
-        & F.col("letter").isNotNull()
-        & F.col("seq").isNotNull()
-    ).withColumn("prefix", F.replace(F.col("course_id"), F.lit("*"), F.lit("")))
-    slots = rows.groupBy("prefix", "seq").agg(F.max("letter").alias("letter"))
-    ladders = slots.groupBy("prefix").agg(
+    rows = (
+        catalog.where((F.col("point_type") == "LS") & F.col("letter").isNotNull() & F.col("seq").isNotNull())
+        .withColumn("term", F.explode(F.lit(terms)))
+        .where(in_force(F.col("term"), F.col("eff_term"), F.col("end_term")))
+        .withColumn("prefix", F.replace(F.col("course_id"), F.lit("*"), F.lit("")))
+    )
+    slots = rows.groupBy("term", "prefix", "seq").agg(F.max("letter").alias("letter"))
+    ladders = slots.groupBy("term", "prefix").agg(
         F.sort_array(F.collect_list(F.struct("seq", "letter"))).alias("steps")
     )
-    return ladders.select("prefix", F.transform("steps", lambda s: s["letter"]).alias("letters"))
+    return ladders.select("term", "prefix", F.transform("steps", lambda s: s["letter"]).alias("letters"))
+
+
+def award_ladders(catalog: DataFrame, term: int) -> DataFrame:
+    """The letter ladders in force at one term."""
+    return ladders_by_term(catalog, [term]).drop("term")
 
 
 def ahs_passes(passed: DataFrame, courses: DataFrame) -> DataFrame:
@@ -60,80 +67,66 @@ def prefix_matches(course_ids: DataFrame, ladders: DataFrame) -> DataFrame:
     return prefixes.join(ladders.select("prefix"), "prefix").select("course_id", "prefix").distinct()
 
 
-def ladder_letter_total(ladders: DataFrame) -> int:
-    """Letters over all ladders: a bound on any course's candidate list.
+def course_candidates(courses: DataFrame, catalog: DataFrame, terms: list[int]) -> DataFrame:
+    """Each adult-high-school course's candidate letters at each term.
 
-    A course's candidates are the letters of the distinct ladders it
-    matches, one after another, so no list is longer than this total. Reads
-    one number from the catalog-sized ladders.
+    A course's ladders come in the order of their prefixes, each with its letters in order.
     """
-    row = ladders.agg(F.sum(F.size("letters")).alias("n")).collect()[0]
-    return int(row["n"] or 0)
-
-
-def course_candidates(matches: DataFrame, ladders: DataFrame) -> DataFrame:
-    """Each course's candidate letters: its ladders by prefix, each ladder's letters in order."""
-    per_course = matches.join(ladders, "prefix").groupBy("course_id").agg(
+    ladders = ladders_by_term(catalog, terms)
+    matches = prefix_matches(courses.where(F.col("ics") == ICS_AHS), ladders)
+    per_course = matches.join(ladders, "prefix").groupBy("term", "course_id").agg(
         F.sort_array(F.collect_list(F.struct("prefix", "letters"))).alias("ladders")
     )
     return per_course.select(
-        "course_id", F.flatten(F.transform("ladders", lambda l: l["letters"])).alias("candidates")
+        "term", "course_id", F.flatten(F.transform("ladders", lambda l: l["letters"])).alias("candidates")
     )
 
 
-def useful_passes(passes: DataFrame, candidates: DataFrame, most_letters: int) -> DataFrame:
-    """The passes that can still earn a letter: per student and course, the first |C|.
+def useful_passes(passes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The passes that can still earn a letter: per student, term and course, the first |C|.
 
-    All passes of one course share its candidate letters C. Held letters only
+    All passes of one course in one term share its candidate letters C. Held letters only
     grow and each award takes a distinct letter of C, so by the (|C|+1)-th
-    pass of a course every letter of C is held and later passes of that
-    course earn nothing; dropping them changes no award. With the literal
-    bound `most_letters` (no candidate list is longer) the numbering is planned
-    as a group limit that trims each map task before the shuffle, so a
+    pass every letter of C is held and later passes earn nothing; dropping them changes no award. The
+    longest candidate list (one number, read from the catalog-sized candidates) bounds the numbering, which is
+    therefore planned as a group limit that trims each map task before the shuffle, so a
     student with a great many passes sends only a bounded number on.
     """
-    order = Window.partitionBy("student_id", "course_id").orderBy("grade_date")
-    numbered = passes.join(candidates, "course_id").withColumn("n", F.row_number().over(order))
-    return numbered.where(F.col("n") <= F.lit(most_letters)).where(
-        F.col("n") <= F.size("candidates")
-    ).drop("n")
-
-
-def allocate_letters(
-    passes: DataFrame, candidates: DataFrame, held: DataFrame, term: int, most_letters: int
-) -> DataFrame:
-    """Fold each student's passes in order, awarding the first candidate letter not held."""
-    with_candidates = useful_passes(passes, candidates, most_letters)
-    per_student = with_candidates.groupBy("student_id").agg(
-        F.sort_array(F.collect_list(F.struct("grade_date", "course_id", "candidates"))).alias("passes")
+    candidates = bounded_broadcast(candidates)
+    most = candidates.agg(F.max(F.size("candidates"))).collect()[0][0] or 0
+    order = Window.partitionBy("student_id", "term", "course_id").orderBy("grade_date")
+    numbered = passes.join(candidates, ["term", "course_id"]).withColumn("n", F.row_number().over(order))
+    return numbered.where(F.col("n") <= F.lit(most)).where(F.col("n") <= F.size("candidates")).drop("n")
+
+
+def allocate_letters(passes: DataFrame, candidates: DataFrame, reported: DataFrame) -> DataFrame:
+    """Fold each student's passes in order of term and date, awarding the first candidate letter not held.
+
+    A letter is held in a term if it was reported for an earlier one, or awarded to an earlier pass.
+    """
+    per_student = useful_passes(passes, candidates).groupBy("student_id").agg(
+        F.sort_array(F.collect_list(F.struct("term", "grade_date", "course_id", "candidates"))).alias("passes")
     )
-    held_sets = held.groupBy("student_id").agg(F.collect_set("letter").alias("held"))
+    letters = reported.where((F.col("cip_code") == CIP_AHS) & F.col("term").isNotNull())
+    first_reports = letters.groupBy("student_id", letter_key("letter").alias("letter")).agg(F.min("term").alias("term"))
+    held = first_reports.groupBy("student_id").agg(F.collect_list(F.struct("letter", "term")).alias("reports"))
     start = F.struct(
-        F.coalesce(F.col("held"), F.array().cast("array<string>")).alias("held"),
-        F.array().cast(f"array<{_AWARD}>").alias("out"),
+        F.array().cast("array<string>").alias("awarded"), F.array().cast(f"array<{_AWARD}>").alias("out")
     )
 
     def step(acc, p):
-        free = F.filter(p["candidates"], lambda x: ~F.array_contains(acc["held"], x))
-        pick = F.get(free, 0)
-        taken = F.struct(
-            F.array_union(acc["held"], F.array(pick)).alias("held"),
-            F.concat(
-                acc["out"],
-                F.array(F.struct(pick.alias("letter"), p["grade_date"].alias("completion_date"))),
-            ).alias("out"),
+        reported_before = F.transform(F.filter("reports", lambda r: r["term"] < p["term"]), lambda r: r["letter"])
+        taken = F.concat(acc["awarded"], F.coalesce(reported_before, F.array().cast("array<string>")))
+        pick = F.get(F.filter(p["candidates"], lambda x: ~F.array_contains(taken, x)), 0)
+        award = F.struct(pick.alias("letter"), p["grade_date"].alias("completion_date"), p["term"].alias("term"))
+        more = F.struct(
+            F.array_append(acc["awarded"], pick).alias("awarded"), F.array_append(acc["out"], award).alias("out")
         )
-        return F.when(pick.isNull(), acc).otherwise(taken)
+        return F.when(pick.isNull(), acc).otherwise(more)
 
-    folded = per_student.join(held_sets, "student_id", "left").select(
-        "student_id", F.aggregate("passes", start, step)["out"].alias("out")
+    folded = per_student.join(held, "student_id", "left").select(
+        "student_id", F.inline(F.aggregate("passes", start, step)["out"])
     )
-    awards = folded.select("student_id", F.explode("out").alias("a"))
-    return awards.select(
-        "student_id",
-        F.lit(CIP_AHS).alias("cip_code"),
-        F.col("a.letter").alias("letter"),
-        F.col("a.completion_date").alias("completion_date"),
-        F.lit("AHS").alias("program"),
-        F.lit(term).cast("int").alias("term"),
+    return folded.select(
+        "student_id", F.lit(CIP_AHS).alias("cip_code"), "letter", "completion_date", F.lit("AHS").alias("program"), "term"
     )

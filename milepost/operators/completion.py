@@ -1,9 +1,7 @@
-"""Course-based inputs and completion awards.
+"""Passed courses, the input of all course-based awards.
 
-Passing grades come from the code tables (lookup, broadcast); passed
-courses are a semi join of the term's classes to them. Completion awards
-join the passes to the catalog on the exact course and drop letters the
-student already had reported under any award code.
+Passing grades come from the code tables (a lookup); passed courses are a
+semi join of a term's classes to them.
 """
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.config import CompletionRule
 from milepost.functions.columns import fail_unless
 
 # Code table and attribute position that mark a passing grade.
@@ -28,16 +25,12 @@ def passing_grades(codes: DataFrame, attributes: DataFrame) -> DataFrame:
     return grades.join(flags, "code_id", "left_semi").select(F.col("code").alias("grade")).distinct()
 
 
-def passed_courses(classes: DataFrame, grades: DataFrame, term: int) -> DataFrame:
-    """Distinct (student, course, grade date) of term-T classes with a passing grade.
+def passed_in_terms(classes: DataFrame, grades: DataFrame, terms: list[int]) -> DataFrame:
+    """Distinct (student, course, grade date, term) of the terms' classes with a passing grade.
 
     The transaction type is not checked. A pass without a grade date fails the job.
     """
-    # Passing grades are a subset of the size-checked code table, so their
-    # size is bounded by it.
-    passes = classes.where(F.col("term") == F.lit(term)).join(
-        F.broadcast(grades), "grade", "left_semi"
-    )
+    passes = classes.where(F.col("term").isin(terms)).join(grades, "grade", "left_semi")
     grade_date = fail_unless(
         F.col("grade_date").isNotNull(),
         F.concat(
@@ -48,31 +41,9 @@ def passed_courses(classes: DataFrame, grades: DataFrame, term: int) -> DataFram
         ),
         F.col("grade_date"),
     )
-    return passes.select("student_id", "course_id", grade_date.alias("grade_date")).distinct()
+    return passes.select("student_id", "course_id", grade_date.alias("grade_date"), "term").distinct()
 
 
-def completion_awards(
-    passed: DataFrame, catalog: DataFrame, held: DataFrame, rule: CompletionRule, term: int
-) -> DataFrame:
-    """A passed catalog course earns its letters unless the student had them reported.
-
-    Catalog versions and transaction types are ignored; the same letter on
-    two grade dates gives two rows.
-    """
-    letters = catalog.where(
-        (F.col("point_type") == rule.point_type)
-        & (F.col("cip_code") == rule.cip_code)
-        & F.col("letter").isNotNull()
-    ).select("course_id", "letter").distinct()
-    earned = passed.join(letters, "course_id").select(
-        "student_id", "letter", F.col("grade_date").alias("completion_date")
-    )
-    fresh = earned.join(held, ["student_id", "letter"], "left_anti").distinct()
-    return fresh.select(
-        "student_id",
-        F.lit(rule.cip_code).alias("cip_code"),
-        "letter",
-        "completion_date",
-        F.lit(rule.program).alias("program"),
-        F.lit(term).cast("int").alias("term"),
-    )
+def passed_courses(classes: DataFrame, grades: DataFrame, term: int) -> DataFrame:
+    """Distinct (student, course, grade date) of one term's passes."""
+    return passed_in_terms(classes, grades, [term]).drop("term")

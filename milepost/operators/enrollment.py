@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.config import ESOL_EXCLUDED_LEVELS, ESOL_LEVEL_CODES, ICS_ABE, ICS_ESOL
+from milepost.config import ESOL_EXCLUDED_LEVELS, ESOL_LEVEL_CODES, ICS_ABE, ICS_ESOL, OPEN_END_TERM
 from milepost.functions.columns import fail_unless
 
 
@@ -75,17 +75,53 @@ def esol_level(level_code: Column) -> Column:
     return F.greatest(F.array_position(codes, level_code) - 1, F.lit(0)).cast("int")
 
 
+def _initial_levels(catalog: DataFrame) -> DataFrame:
+    """Catalog rows that give an ESOL course its initial level."""
+    valid = F.col("level_code").isNotNull() & ~F.col("level_code").isin(*ESOL_EXCLUDED_LEVELS)
+    return catalog.where((F.col("point_type") == "AF") & valid).select("course_id", "level_code", "eff_term", "end_term")
+
+
+def placed_classes(classes: DataFrame, courses: DataFrame, catalog: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The ESOL and ABE classes among those given, with program, subject (NULL in ESOL) and level code.
+
+    A class has a row for each of its course's levels in force, and for each of its subjects.
+    """
+    esol = _initial_levels(catalog).select("*", F.lit("ESOL").alias("program"), F.lit(None).cast("string").alias("subject"))
+    abe = subjects.select("*", F.lit("ABE").alias("program"), F.lit(0).alias("eff_term"), F.lit(OPEN_END_TERM).alias("end_term"))
+    placed = effective_join(classes, esol.unionByName(abe), "course_id", "term").select(
+        "_fact.*", "_dim.program", "_dim.subject", "_dim.level_code"
+    )
+    program = F.when(F.col("ics").isin(*ICS_ESOL), "ESOL").when(F.col("ics").isin(*ICS_ABE), "ABE")
+    versions = courses.select("course_id", "eff_term", "end_term", program.alias("v_program")).where("v_program IS NOT NULL")
+    p, v = placed.alias("p"), versions.alias("v")
+    same = (F.col("p.course_id") == F.col("v.course_id")) & (F.col("program") == F.col("v_program"))
+    return p.join(v, same & in_force(F.col("term"), F.col("eff_term"), F.col("end_term")), "left_semi").select(
+        "program", "student_id", "course_id", "term", "section_id", "attendance_date", "subject", "level_code", "grade_date"
+    )
+
+
+def has_abe_level() -> Column:
+    """Whether an ABE course subject has a level code from 1 to 4."""
+    return F.coalesce(F.col("level_code").isin("1", "2", "3", "4"), F.lit(False))
+
+
+def abe_level() -> Column:
+    """ABE level codes 1..4 are levels 0..3; any other code fails the job, naming the course."""
+    problem = F.concat(
+        F.lit("ABE level code outside 1..4: '"),
+        F.coalesce(F.col("level_code"), F.lit("NULL")),
+        F.lit("' for course "),
+        F.col("course_id"),
+    )
+    return fail_unless(has_abe_level(), problem, F.col("level_code").try_cast("int") - 1).cast("int")
+
+
 def esol_enrollments(
     classes: DataFrame, courses: DataFrame, catalog: DataFrame, registrations: DataFrame
 ) -> DataFrame:
     """ESOL enrollments of all terms with registration date and initial level."""
     added = _added_in_category(classes, courses, ICS_ESOL)
-    levels = catalog.where(
-        (F.col("point_type") == "AF")
-        & F.col("level_code").isNotNull()
-        & ~F.col("level_code").isin(*ESOL_EXCLUDED_LEVELS)
-    ).select("course_id", "level_code", "eff_term", "end_term")
-    with_level = effective_join(added, levels, "course_id", "term").select(
+    with_level = effective_join(added, _initial_levels(catalog), "course_id", "term").select(
         "_fact.*", F.col("_dim.level_code").alias("level_code")
     )
     keyed = with_level.join(registrations, ["student_id", "section_id"])
@@ -112,16 +148,6 @@ def abe_enrollments(
     added = _added_in_category(classes, courses, ICS_ABE)
     with_subject = added.join(subjects, "course_id")
     keyed = with_subject.join(registrations, ["student_id", "section_id"])
-    level = fail_unless(
-        F.col("level_code").isin("1", "2", "3", "4"),
-        F.concat(
-            F.lit("ABE level code outside 1..4: '"),
-            F.coalesce(F.col("level_code"), F.lit("NULL")),
-            F.lit("' for course "),
-            F.col("course_id"),
-        ),
-        F.col("level_code").cast("int") - 1,
-    )
     return keyed.select(
         "student_id",
         "course_id",
@@ -131,11 +157,17 @@ def abe_enrollments(
         "attendance_date",
         "subject",
         "level_code",
-        level.cast("int").alias("level"),
+        abe_level().alias("level"),
         "grade_date",
     ).distinct()
 
 
+def reported_program() -> Column:
+    """The program whose history a reported enrollment belongs to: ESOL (with a valid initial level), ABE or NULL."""
+    valid = F.col("level_code").isNotNull() & ~F.col("level_code").isin(*ESOL_EXCLUDED_LEVELS)
+    return F.when(F.col("ics").isin(*ICS_ESOL) & valid, "ESOL").when(F.col("ics").isin(*ICS_ABE), "ABE")
+
+
 def enrollment_history(
     enrollments: DataFrame,
     reported: DataFrame,

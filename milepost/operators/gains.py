@@ -10,12 +10,11 @@ above one or more band upper bounds. The steps are:
    scores fall in.
 3. `pretest_qualified`: range semi join of windows to pretest days.
 4. `latest_posttests`: interval join of windows to test days, keeping the last.
+5. `level_gains`: threshold crossing against the constant band table.
 
 Both range joins run as as-of sweeps (one date-ordered pass per student)
 rather than as equi-joins with a range filter, so no window is ever paired
 with every test day of its student.
-5. `level_gains`: threshold crossing against the constant band table.
-6. `first_awards`: drop held letters, keep each letter's first class.
 
 Step 2 bounds what any one student brings to the joins of steps 3 and 4 by
 the number of days in the calendar, so a placeholder student with a large
@@ -60,6 +59,28 @@ def number_in_class_order(enrollments: DataFrame, keys: tuple[str, ...]) -> Data
     )
 
 
+def number_in_history(enrollments: DataFrame) -> DataFrame:
+    """Number each student's enrollments within their term, and look up the history-position start.
+
+    Adds `position` and `next_registration` per program, subject and term; `history_start`, the registration
+    date of the student's i-th class of the program over all terms, for the i-th class of a term; and
+    `any_esol`, whether the student has any ESOL enrollment. All of it takes one shuffle by student.
+    """
+    student = Window.partitionBy("student_id")
+    flagged = enrollments.withColumn("any_esol", F.max(F.col("program") == "ESOL").over(student))
+    overall = number_in_class_order(flagged, ("student_id", "program")).drop("next_registration")
+    numbered = number_in_class_order(
+        overall.withColumnRenamed("position", "_overall"), ("student_id", "program", "subject", "term")
+    )
+    # A class stands in the list twice: where its date is kept, and where it looks one up.
+    twice = numbered.withColumn("_looks", F.explode(F.lit([False, True])))
+    kept = F.when(~F.col("_looks"), F.struct("_overall", "registration_date"))
+    at = F.when(F.col("_looks"), F.col("position")).otherwise(F.col("_overall"))
+    so_far = Window.partitionBy("student_id", "program").orderBy(at, "_looks").rowsBetween(Window.unboundedPreceding, 0)
+    found = twice.withColumn("history_start", F.max(kept).over(so_far)["registration_date"])
+    return found.where("_looks").drop("_looks", "_overall")
+
+
 def course_windows(
     enrollments: DataFrame,
     term: int,
@@ -117,9 +138,9 @@ def test_days(tests: DataFrame, keys: tuple[str, ...], bands: tuple[Band, ...])
     """One row per keys and test day: the day's best score and a mask of its band levels.
 
     Both aggregates are fixed-width (max, bit_or), so this is a hash
-    aggregate that combines map-side before the shuffle.
+    aggregate that combines map-side before the shuffle. Tests without a key (a subject) match no class.
     """
-    return tests.groupBy(*keys, "test_date").agg(
+    return tests.dropna(subset=list(keys)).groupBy(*keys, "test_date").agg(
         F.max("score").alias("score"),
         F.bit_or(level_mask("score", bands)).alias("levels"),
     )
@@ -154,34 +175,35 @@ def designated_test_days(
     )
 
 
-def _sweep(windows: DataFrame, tests: DataFrame, keys: list[str], at: str, carried: str) -> DataFrame:
-    """As-of sweep: for each window row, the latest test row on or before its date `at`.
+def latest_before(windows: DataFrame, tests: DataFrame, keys: list[str], at: str, carried: list[str]) -> DataFrame:
+    """As-of sweep: give each window row the latest test values on or before its date `at`.
 
-    Test rows and window rows are put in one frame and ordered by date per
-    key, tests before windows on the same day (ends are inclusive); a
-    running max carries the latest test (`carried`, a struct led by the
-    test date) forward to each window row. Nothing is paired: every row is
-    visited once in date order, so a key with many windows and many test
-    days costs their sum, not their product.
+    Test rows (`t_date` and the `carried` columns) and window rows are put in one frame and ordered by date
+    per key, tests before windows on the same day (ends are inclusive). A running max of each carried column
+    brings the latest value to each window row, so a carried struct starts with the test date. Nothing is
+    paired: every row is visited once in date order, so a key with many windows and many test days costs their
+    sum, not their product. Windows with no test before them, or with a NULL key, get NULL.
     """
-    window_cols = windows.columns
+    payload = [c for c in windows.columns if c not in keys]
     test_rows = tests.select(
         *keys,
         F.col("t_date").alias("_at"),
         F.lit(0).alias("_kind"),
-        F.col(carried).alias("_carried"),
-        *[F.lit(None).cast(windows.schema[c].dataType).alias(c) for c in window_cols if c not in keys],
+        *carried,
+        *[F.lit(None).cast(windows.schema[c].dataType).alias(f"_{c}") for c in payload],
     )
     window_rows = windows.select(
         *keys,
         F.col(at).alias("_at"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast(tests.schema[carried].dataType).alias("_carried"),
-        *[c for c in window_cols if c not in keys],
+        *[F.lit(None).cast(tests.schema[c].dataType).alias(c) for c in carried],
+        *[F.col(c).alias(f"_{c}") for c in payload],
+    )
+    so_far = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    swept = test_rows.unionByName(window_rows).withColumns({c: F.max(c).over(so_far) for c in carried})
+    return swept.where(F.col("_kind") == 1).select(
+        *[c if c in keys else F.col(f"_{c}").alias(c) for c in windows.columns], *carried
     )
-    order = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = test_rows.unionByName(window_rows).withColumn("_latest", F.max("_carried").over(order))
-    return swept.where(F.col("_kind") == 1).select(*window_cols, "_latest")
 
 
 def pretest_qualified(
@@ -198,9 +220,9 @@ def pretest_qualified(
     pretests = days.select(
         *keys, "test_date", F.explode(mask_levels("levels")).alias("level")
     ).select(*keys, "level", F.col("test_date").alias("t_date"), F.struct(F.col("test_date").alias("d")).alias("pre"))
-    swept = _sweep(windows, pretests, [*keys, "level"], "registration_date", "pre")
+    swept = latest_before(windows, pretests, [*keys, "level"], "registration_date", ["pre"])
     lower = F.add_months(F.col("registration_date"), -months)
-    return swept.where(F.col("_latest.d") >= lower).select(*windows.columns)
+    return swept.where(F.col("pre.d") >= lower).select(*windows.columns)
 
 
 def latest_posttests(windows: DataFrame, days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -215,12 +237,12 @@ def latest_posttests(windows: DataFrame, days: DataFrame, keys: tuple[str, ...])
         *keys, F.col("test_date").alias("t_date"),
         F.struct(F.col("test_date").alias("d"), F.col("score").alias("s")).alias("post"),
     )
-    swept = _sweep(windows, tests, list(keys), "window_end", "post")
-    inside = swept.where(F.col("_latest.d") >= F.col("window_start"))
+    swept = latest_before(windows, tests, list(keys), "window_end", ["post"])
+    inside = swept.where(F.col("post.d") >= F.col("window_start"))
     return inside.select(
         *windows.columns,
-        F.col("_latest.s").alias("posttest_score"),
-        F.col("_latest.d").alias("posttest_date"),
+        F.col("post.s").alias("posttest_score"),
+        F.col("post.d").alias("posttest_date"),
     )
 
 
@@ -250,17 +272,3 @@ def level_gains(
         F.col("step.letter").alias("letter"),
         F.col("posttest_date").alias("completion_date"),
     )
-
-
-def first_awards(candidates: DataFrame, held: DataFrame) -> DataFrame:
-    """Drop held letters, then keep each (student, letter) from its first class.
-
-    A held letter is skipped while higher letters of the same post-test still
-    count. The first class is the smallest position (unique per student and
-    letter, since a letter belongs to one subject); min_by is a grouped hash
-    aggregate, so no window is needed.
-    """
-    fresh = candidates.join(held.select("student_id", "letter"), ["student_id", "letter"], "left_anti")
-    return fresh.groupBy("student_id", "letter").agg(
-        F.min_by("completion_date", "position").alias("completion_date")
-    )

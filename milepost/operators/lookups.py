@@ -1,9 +1,8 @@
-"""Size-checked broadcast of lookup tables.
+"""Lookup tables, read once and broadcast after a check of their size.
 
-Only lookup tables (terms, course versions, catalog, code tables) and frames
-derived from them are ever broadcast, and only after their row count has
-been checked against a limit; a lookup that outgrows the limit falls back to
-a shuffle join chosen by Catalyst and adaptive execution.
+Only lookup tables (terms, course versions, catalog, code tables) are read this way. Up to a limit of rows, the
+driver holds the table, so plans contain its rows and Spark knows its true size, and that of every table derived
+from it, when it chooses between a broadcast and a shuffle. A lookup that outgrows the limit stays where it is.
 """
 
 from __future__ import annotations
@@ -17,10 +16,9 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint df for broadcast if it holds at most max_rows rows, else return it unhinted.
+    """Read df and hint it for broadcast if it holds at most max_rows rows, else return it as it is.
 
-    The check reads at most max_rows + 1 rows, so it is cheap for a small
-    table and bounded for a large one.
+    At most max_rows + 1 rows are read, so this is cheap for a small table and bounded for a large one.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df

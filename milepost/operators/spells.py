@@ -6,9 +6,11 @@ per-student group here is bounded by the term calendar, not by data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.operators.gains import latest_before
+
 
 def spell_starts_recent(history: DataFrame, term: int, year: int, gap_years: int = 2) -> DataFrame:
     """ESOL rule: the oldest history term, unless there is no history or any
@@ -60,3 +62,37 @@ def spell_start_dates(spells: DataFrame, enrollments: DataFrame) -> DataFrame:
         .groupBy("student_id")
         .agg(F.min("registration_date").alias("start_date"))
     )
+
+
+def with_spell_starts(classes: DataFrame, history: DataFrame, gap_years: int = 2) -> DataFrame:
+    """Give each class the start of the student's current ESOL and ABE spells at the class's term.
+
+    `classes` have student_id, term, the term's reporting_year and any_esol; `history` has each student's
+    reported terms by program. Adds esol_recent_start, esol_gap_start, abe_recent_start and abe_gap_start: the results of both
+    rules above for each program. Those for ESOL are NULL for students without any ESOL class.
+
+    One pass over each student's history in the order of terms serves all terms: the oldest and newest years
+    so far, and the first term of the run of years that is still unbroken, are all that the rules need.
+    """
+    terms = Window.partitionBy("student_id", "program").orderBy("term")
+    unbroken = F.col("reporting_year") - F.lag("reporting_year").over(terms) < gap_years
+    facts = {
+        "oldest": -F.col("term"),  # the pass keeps the largest value of each
+        "oldest_year": -F.col("reporting_year"),
+        "newest_year": F.col("reporting_year"),
+        "run": F.when(F.coalesce(unbroken, F.lit(False)), None).otherwise(F.col("term")),
+    }
+    reports = history.select("student_id", "program", "term", *[c.cast("int").alias(name) for name, c in facts.items()])
+    carried = {f"{p}_{name}": F.when(F.col("program") == p.upper(), F.col(name)) for p in ("esol", "abe") for name in facts}
+    # terms are doubled, so that a report falls after the classes of its own term
+    reported = reports.select("student_id", (F.col("term") * 2 + 1).alias("t_date"), *[c.alias(n) for n, c in carried.items()])
+    swept = latest_before(classes.withColumn("_t", F.col("term") * 2), reported, ["student_id"], "_t", list(carried))
+
+    def start(p: str, year: str, first: Column) -> Column:
+        old = F.col(f"{p}_{year}").isNull() | (F.abs(f"{p}_{year}") <= F.col("reporting_year") - gap_years)
+        found = F.when(old, F.col("term")).otherwise(first)
+        return F.when(F.col("any_esol"), found) if p == "esol" else found
+
+    starts = {f"{p}_recent_start": start(p, "oldest_year", -F.col(f"{p}_oldest")) for p in ("esol", "abe")}
+    starts |= {f"{p}_gap_start": start(p, "newest_year", F.col(f"{p}_run")) for p in ("esol", "abe")}
+    return swept.select(*classes.columns, *[c.alias(n) for n, c in starts.items()])

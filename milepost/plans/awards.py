@@ -1,80 +1,40 @@
-"""Award rules for one reporting term, composed from the operators.
+"""The steps of the award rules for one reporting term, each as a table of its own.
 
-`TermRun` declares every intermediate of the five award rules once, as lazy
-DataFrames, so the rules share their inputs (registration dates, spells,
-test days) inside one plan. Nothing is collected except the term's own
-calendar row. `term_awards` unions the five rules; `awards_for_terms` runs
-them over a range of terms, carrying this run's awards forward as held.
+`TermRun` declares the intermediates by which a term's awards can be followed and explained: enrollments,
+spells, designations, windows, tests and held letters. Nothing is collected except the term's own calendar
+row. The awards themselves come from `milepost.plans.award_runs`, which takes the same steps for many terms
+and rule sets at once.
 """
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import config
-from milepost.config import ABE, APPRENTICESHIP, ESOL, WORKPLACE, CompletionRule
+from milepost.config import ABE, ESOL, GainProgram
 from milepost.operators import allocation, assessment, calendar, completion, enrollment, gains, held, spells
+from milepost.plans.award_runs import AWARD_COLUMNS, AwardRuns
 from milepost.sources.tables import Tables
 
-AWARD_COLUMNS = ("student_id", "cip_code", "letter", "completion_date", "program", "term")
-
 ESOL_KEYS = ("student_id",)
 ABE_KEYS = ("student_id", "subject")
 
 
-def _esol_steps() -> list[tuple]:
-    return [(None, b.level, b.upper, config.ESOL_LETTERS[b.level]) for b in config.ESOL_BANDS]
-
-
-def _abe_steps() -> list[tuple]:
-    return [
-        (subject, b.level, b.upper, letters[b.level])
-        for subject, letters in config.ABE_LETTERS.items()
-        for b in config.ABE_BANDS
-    ]
+def _steps(program: GainProgram) -> list[tuple]:
+    return [(subject, b.level, b.upper, letters[b.level]) for subject, letters in program.letters for b in program.bands]
 
 
 class TermRun:
-    """All award rules of one term T over one set of tables.
-
-    `earlier_awards`, if given, holds (student_id, cip_code, letter) awarded
-    for earlier terms of a multi-term run; they count as held for the ESOL,
-    ABE and AHS rules whatever the spell.
-    """
-
-    def __init__(
-        self,
-        tables: Tables,
-        term: int = config.DEFAULT_TERM,
-        cutover: int = config.DEFAULT_TERM,
-        earlier_awards: DataFrame | None = None,
-    ):
+    """The steps and awards of one term T over one set of tables."""
+
+    def __init__(self, tables: Tables, term: int = config.DEFAULT_TERM, cutover: int = config.DEFAULT_TERM):
         self.tables = tables
         self.term = term
         self.cutover = cutover
-        self.earlier_awards = earlier_awards
-
-    # Intermediates that do not depend on the term; a multi-term run shares them.
-    TERM_FREE = ("registrations", "esol_enrollments", "abe_enrollments", "casas", "tabe", "abe_test_days")
-
-    def provide(self, **frames: DataFrame) -> TermRun:
-        """Use the given frames as this run's intermediates of those names.
-
-        Lets a job feed in what it has already computed or written (for
-        example a staging table read back) instead of computing it again.
-        """
-        for name, frame in frames.items():
-            if not isinstance(getattr(type(self), name, None), cached_property):
-                raise ValueError(f"{name} is not an intermediate of a term run")
-            self.__dict__[name] = frame
-        return self
-
-    def share_term_free(self, other: TermRun) -> TermRun:
-        """Reuse another run's term-independent intermediates (same tables) in this run."""
-        return self.provide(**{name: getattr(other, name) for name in self.TERM_FREE})
 
     # Calendar
 
@@ -166,7 +126,7 @@ class TermRun:
         return gains.latest_posttests(self.esol_qualified(start), self.esol_test_days, ESOL_KEYS)
 
     def esol_gains(self, start: str = ESOL.window_start) -> DataFrame:
-        return gains.level_gains(self.esol_posttests(start), _esol_steps(), ESOL_KEYS)
+        return gains.level_gains(self.esol_posttests(start), _steps(ESOL), ESOL_KEYS)
 
     # ABE level gains
 
@@ -182,16 +142,10 @@ class TermRun:
         return gains.latest_posttests(self.abe_qualified(), self.abe_test_days, ABE_KEYS)
 
     def abe_gains(self) -> DataFrame:
-        return gains.level_gains(self.abe_posttests(), _abe_steps(), ABE_KEYS)
+        return gains.level_gains(self.abe_posttests(), _steps(ABE), ABE_KEYS)
 
     # Held awards
 
-    def _with_earlier(self, held_letters: DataFrame, cip_code: str) -> DataFrame:
-        if self.earlier_awards is None:
-            return held_letters
-        earlier = self.earlier_awards.where(F.col("cip_code") == cip_code).select("student_id", "letter")
-        return held_letters.unionByName(earlier).distinct()
-
     @cached_property
     def esol_held(self) -> DataFrame:
         return held.esol_held(self.tables.reported_awards, self.esol_spells, self.term)
@@ -230,96 +184,13 @@ class TermRun:
     def prefix_matches(self) -> DataFrame:
         return allocation.prefix_matches(self.ahs_passes.select("course_id"), self.ladders)
 
-    # The five rules
-
-    def _level_awards(self, candidates: DataFrame, held_letters: DataFrame, cip: str, program: str) -> DataFrame:
-        kept = gains.first_awards(candidates, self._with_earlier(held_letters, cip))
-        return kept.select(
-            "student_id",
-            F.lit(cip).alias("cip_code"),
-            "letter",
-            "completion_date",
-            F.lit(program).alias("program"),
-            F.lit(self.term).cast("int").alias("term"),
-        )
-
-    def esol_awards(self, start: str = ESOL.window_start) -> DataFrame:
-        return self._level_awards(self.esol_gains(start), self.esol_held, ESOL.cip_code, ESOL.name)
-
-    def abe_awards(self) -> DataFrame:
-        return self._level_awards(self.abe_gains(), self.abe_held, ABE.cip_code, ABE.name)
+    # Awards
 
-    def ahs_awards(self) -> DataFrame:
-        candidates = allocation.course_candidates(self.prefix_matches, self.ladders)
-        held_letters = self._with_earlier(self.ahs_held, config.CIP_AHS)
-        most = allocation.ladder_letter_total(self.ladders)
-        return allocation.allocate_letters(self.ahs_passes, candidates, held_letters, self.term, most)
-
-    def completion_awards(self, rule: CompletionRule) -> DataFrame:
-        return completion.completion_awards(
-            self.passed, self.tables.award_catalog, self.completion_held, rule, self.term
-        )
-
-    def term_awards(self) -> DataFrame:
-        """All new awards of T: the union of the five rules, nothing merged or dropped."""
-        self.params  # fail early, naming the term, if T or its successor is missing
-        parts = [
-            self.esol_awards(),
-            self.abe_awards(),
-            self.ahs_awards(),
-            self.completion_awards(APPRENTICESHIP),
-            self.completion_awards(WORKPLACE),
-        ]
-        return reduce(DataFrame.unionByName, [p.select(*AWARD_COLUMNS) for p in parts])
-
-
-def term_sequence(first: int, last: int) -> list[int]:
-    """The terms from first to last: three per year, summer rolling to the next fall."""
-    out = []
-    t = first
-    while t <= last:
-        out.append(t)
-        t = t + 8 if t % 10 == 3 else t + 1
-    return out
-
-
-def known_terms(tables: Tables, first: int, last: int) -> list[int]:
-    """The terms of a range in order; fails if there are none, or if one or the term after last is missing."""
-    terms = term_sequence(first, last)
-    if not terms:
-        raise ValueError(f"the range {first}..{last} has no terms")
-    missing = sorted(set(terms) - set(calendar.terms_between(tables.calendar, first, last)))
-    if missing:
-        raise ValueError(f"terms {missing} of the range {first}..{last} are missing from the term calendar")
-    calendar.term_parameters(tables.calendar, last)
-    return terms
-
-
-def awards_for_terms(tables: Tables, first: int, last: int, checkpoint: bool = True) -> DataFrame:
-    """New awards for each term of [first, last] in order.
-
-    ESOL, ABE and AHS awards of earlier terms of the run count as held in
-    later ones. The term-independent intermediates (registration dates,
-    enrollments, valid sittings, test days) are computed once and
-    checkpointed; each term's awards are checkpointed too, so the plan of a
-    later term does not carry the lineage of every earlier one, and a lost
-    executor recomputes at most one step. Checkpoints go to the session's
-    checkpoint folder, which must be shared storage.
-    """
-    terms = known_terms(tables, first, last)
-    shared = TermRun(tables, first)
-    if checkpoint:
-        shared.provide(**{name: getattr(shared, name).checkpoint(eager=True) for name in TermRun.TERM_FREE})
-    earlier: DataFrame | None = None
-    results: list[DataFrame] = []
-    for t in terms:
-        run = TermRun(tables, t, earlier_awards=earlier).share_term_free(shared)
-        awards = run.term_awards()
-        if checkpoint:
-            awards = awards.checkpoint(eager=True)
-        results.append(awards)
-        carried = awards.where(F.col("program").isin("ESOL", "ABE", "AHS")).select(
-            "student_id", "cip_code", "letter"
-        )
-        earlier = carried if earlier is None else earlier.unionByName(carried)
-    return reduce(DataFrame.unionByName, results)
+    def awards(self, *programs: str, window_start: str = ESOL.window_start) -> DataFrame:
+        """New awards of T in the given programs, or in all of them."""
+        rules = replace(config.RULES, esol=replace(ESOL, window_start=window_start))
+        runs = AwardRuns(self.tables, [self.term], {"": rules}, self.cutover)
+        if programs == ("AHS",):
+            return runs.ahs_awards
+        found = runs.awards() if not programs else runs.earned.where(F.col("program").isin(*programs))
+        return found.select(*AWARD_COLUMNS)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost import config
-from milepost.config import ABE, APPRENTICESHIP, ESOL, WORKPLACE
+from milepost.config import ABE, APPRENTICESHIP, ESOL, WORKPLACE, AwardRules
 from milepost.functions.columns import letter_key
-from milepost.plans.awards import TermRun, known_terms
+from milepost.plans.award_runs import AWARD_COLUMNS, AwardRuns, known_terms
+from milepost.plans.awards import TermRun
 from milepost.sources.tables import Tables
 
 WINDOW_RULES = {"own": "own", "history": "history_position"}
@@ -24,26 +26,10 @@ def award_counts(awards: DataFrame) -> DataFrame:
 
 
 def esol_awards_by_window_rule(tables: Tables, first: int, last: int) -> DataFrame:
-    """ESOL awards of each term of a range, once for each rule on where post-test windows start.
-
-    A letter earned in a term of the range is held in all later ones. So of the awards that the terms
-    give by themselves, each student's first of a letter counts, and no term waits for another.
-    """
-    terms = known_terms(tables, first, last)
-    shared = TermRun(tables, first)
-    shared.provide(**{n: getattr(shared, n).checkpoint() for n in ("registrations", "esol_enrollments", "casas")})
-    given = {n: getattr(shared, n) for n in ("registrations", "esol_enrollments", "casas")}
-    runs = [TermRun(tables, t).provide(**given) for t in terms]
-    parts = [
-        run.esol_awards(start).withColumn("window_rule", F.lit(rule)) for run in runs for rule, start in WINDOW_RULES.items()
-    ]
-    earned = reduce(DataFrame.unionByName, parts)
-    keys = ["student_id", "cip_code", "letter", "program", "window_rule"]
-    return (
-        earned.groupBy(*keys)
-        .agg(F.min(F.struct("term", "completion_date")).alias("first"))
-        .select("student_id", "cip_code", "letter", "first.completion_date", "program", "first.term", "window_rule")
-    )
+    """ESOL awards of each term of a range, once for each rule on where post-test windows start."""
+    rules = {name: replace(config.RULES, esol=replace(ESOL, window_start=start)) for name, start in WINDOW_RULES.items()}
+    earned = AwardRuns(tables, known_terms(tables, first, last), rules).earned
+    return earned.where(F.col("program") == "ESOL").select(*AWARD_COLUMNS, F.col("scenario").alias("window_rule"))
 
 
 def student_award_ledger(run: TermRun) -> DataFrame:
@@ -76,5 +62,63 @@ def student_award_ledger(run: TermRun) -> DataFrame:
         "term",
         F.lit(None).cast("date").alias("completion_date"),
     )
-    new = run.term_awards().select(*keys, F.lit("new").alias("status"), F.col("program").alias("rule"), "term", "completion_date")
+    new = run.awards().select(*keys, F.lit("new").alias("status"), F.col("program").alias("rule"), "term", "completion_date")
     return old.unionByName(new)
+
+
+def policy_changes(tables: Tables, term: int, alternatives: dict[str, AwardRules]) -> DataFrame:
+    """Awards of a term that the rules in force and an alternative rule set don't share.
+
+    change is `gained` where only the alternative (scenario) gives an award, and `lost` where only the rules in
+    force do. An award whose date moves is lost with the old date and gained with the new one. All rule sets
+    run in one plan.
+    """
+    awards = AwardRuns(tables, [term], {"": config.RULES, **alternatives}).earned
+    given = awards.groupBy("student_id", "cip_code", "letter", "completion_date", "program").agg(F.collect_set("scenario").alias("by"))
+    now = F.array_contains("by", "")
+    other = given.select("*", F.explode(F.lit(list(alternatives))).alias("scenario")).where(now != F.expr("array_contains(by, scenario)"))
+    change = F.when(now, "lost").otherwise("gained")
+    return other.select("scenario", "student_id", "cip_code", "letter", "completion_date", "program", change.alias("change"))
+
+
+def class_gain_outcomes(tables: Tables, term: int) -> DataFrame:
+    """What became of each ESOL and ABE class of a term, and how many awards it earned.
+
+    outcome is the first that applies: no_pretest, no_posttest, no_gain, held (all letters gained were held, or
+    went to an earlier class) or awarded.
+    """
+    runs = AwardRuns(tables, [term])
+    keys = ["program", "student_id", "subject", "position"]
+    earned = runs.earned.where(F.col("position").isNotNull()).groupBy(*keys).agg(F.count("*").cast("int").alias("awards"))
+    classes, e = runs.tested_windows.alias("c"), earned.alias("e")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"e.{k}")) if k == "subject" else F.col(f"c.{k}") == F.col(f"e.{k}") for k in keys]
+    outcome = (
+        F.when(F.col("pretest").isNull(), "no_pretest").when(F.col("posttest").isNull(), "no_posttest")
+        .when(F.size("letters") == 0, "no_gain").when(F.col("awards").isNull(), "held").otherwise("awarded")
+    )
+    return classes.join(e, same, "left").select(
+        *[f"c.{k}" for k in keys], "course_id", "section_id", "level", outcome.alias("outcome"), F.coalesce("awards", F.lit(0)).alias("awards")
+    )
+
+
+def report_reconciliation(tables: Tables, term: int) -> DataFrame:
+    """Compare a term's computed awards with what was reported to the state for it and for later terms.
+
+    status is on_time (computed, reported for the term), late (computed, reported for later terms only),
+    unreported (computed only) or not_computed (reported for the term only). reported_term is the earliest
+    report from the term on.
+    """
+    keys = ["student_id", "cip_code", "letter"]
+    codes = [p.cip_code for p in (ESOL, ABE, APPRENTICESHIP, WORKPLACE)] + [config.CIP_AHS]
+    letter = F.upper(F.replace(F.col("letter"), F.lit(" "), F.lit("")))
+    reports = tables.reported_awards.withColumn("letter", letter).where(
+        (F.col("term") >= term) & (F.col("letter") != config.NO_AWARD_LETTER) & F.col("cip_code").isin(codes)
+    )
+    reported = reports.groupBy(*keys).agg(F.min("term").alias("reported_term"))
+    computed = AwardRuns(tables, [term]).awards().groupBy(*keys).agg(F.min("completion_date").alias("completion_date"))
+    both = computed.join(reported, keys, "full").where(F.col("completion_date").isNotNull() | (F.col("reported_term") == term))
+    status = (
+        F.when(F.col("completion_date").isNull(), "not_computed").when(F.col("reported_term") == term, "on_time")
+        .when(F.col("reported_term").isNotNull(), "late").otherwise("unreported")
+    )
+    return both.select(*keys, status.alias("status"), "reported_term", "completion_date")

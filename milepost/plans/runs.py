@@ -45,16 +45,8 @@ def award_calculation_run(tables: Tables, target: str, term: int = config.DEFAUL
     files.write_keyed(spark, esol, ["student_id", "program"], spells_path, "overwrite")
     files.write_keyed(spark, abe, ["student_id", "program"], spells_path, "append")
     files.write_keyed(spark, run.designations, ["student_id"], f"{target}/designations", "overwrite")
-    # The award rules read the staging tables just written rather than
-    # computing spells and designations a second time.
-    written = spark.read.parquet(spells_path)
-    run.provide(
-        esol_spells=written.where(F.col("program") == "ESOL").select("student_id", "start_term"),
-        abe_spells=written.where(F.col("program") == "ABE").select("student_id", "start_term"),
-        designations=spark.read.parquet(f"{target}/designations"),
-    )
     award_file = f"{target}/awards"
-    files.write_awards_csv(run.term_awards(), award_file)
+    files.write_awards_csv(run.awards(), award_file)
     return files.read_awards_csv(spark, award_file)
 
 
@@ -87,7 +79,7 @@ def partial_build_load(tables: Tables, target: str, term: int = config.DEFAULT_T
     run = TermRun(tables, term)
     run.params
     files.empty_award_load(spark, target)
-    rows = load.award_load_columns(run.term_awards(), term)
+    rows = load.award_load_columns(run.awards(), term)
     files.append_award_load(load.enforce_widths(rows, config.LOAD_FILLED_WIDTHS, "award load"), target)
     return files.read_award_load(spark, target).select(*load.LOAD_COLUMNS)
 

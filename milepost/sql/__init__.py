@@ -72,6 +72,44 @@ REFERENCE_SELECTS = {
         "SELECT * FROM esol_award UNION ALL SELECT * FROM abe_award UNION ALL SELECT * FROM ahs_award"
         " UNION ALL SELECT * FROM l9_award UNION ALL SELECT * FROM le_award"
     ),
+    "class_gain_outcomes": (
+        "SELECT w.program, w.student_id, w.subject, w.position, w.course_id, w.section_id, w.level,"
+        " CASE WHEN q.position IS NULL THEN 'no_pretest' WHEN p.position IS NULL THEN 'no_posttest'"
+        " WHEN g.position IS NULL THEN 'no_gain' WHEN a.awards IS NULL THEN 'held' ELSE 'awarded' END AS outcome,"
+        " coalesce(a.awards, 0)::INTEGER AS awards"
+        " FROM (SELECT 'ESOL' AS program, NULL AS subject, * EXCLUDE (level_code) FROM esol_win"
+        "  UNION ALL BY NAME SELECT 'ABE' AS program, * EXCLUDE (level_code) FROM abe_win) w"
+        " LEFT JOIN (SELECT 'ESOL' AS program, student_id, NULL AS subject, position FROM esol_qual"
+        "  UNION ALL SELECT 'ABE', student_id, subject, position FROM abe_qual) q"
+        "  ON (q.program, q.student_id, q.position) = (w.program, w.student_id, w.position) AND q.subject IS NOT DISTINCT FROM w.subject"
+        " LEFT JOIN (SELECT 'ESOL' AS program, student_id, NULL AS subject, position FROM esol_post"
+        "  UNION ALL SELECT 'ABE', student_id, subject, position FROM abe_post) p"
+        "  ON (p.program, p.student_id, p.position) = (w.program, w.student_id, w.position) AND p.subject IS NOT DISTINCT FROM w.subject"
+        " LEFT JOIN (SELECT DISTINCT 'ESOL' AS program, student_id, NULL AS subject, position FROM esol_gain"
+        "  UNION ALL SELECT DISTINCT 'ABE', student_id, subject, position FROM abe_gain) g"
+        "  ON (g.program, g.student_id, g.position) = (w.program, w.student_id, w.position) AND g.subject IS NOT DISTINCT FROM w.subject"
+        " LEFT JOIN (SELECT program, student_id, subject, position, count(*) AS awards FROM ("
+        "  SELECT 'ESOL' AS program, student_id, NULL AS subject, letter, min(position) AS position FROM esol_gain"
+        "   WHERE (student_id, letter) NOT IN (SELECT (student_id, letter) FROM esol_held) GROUP BY student_id, letter"
+        "  UNION ALL SELECT 'ABE', student_id, subject, letter, min(position) FROM abe_gain"
+        "   WHERE (student_id, letter) NOT IN (SELECT (student_id, letter) FROM abe_held) GROUP BY student_id, subject, letter"
+        "  ) GROUP BY ALL) a"
+        "  ON (a.program, a.student_id, a.position) = (w.program, w.student_id, w.position) AND a.subject IS NOT DISTINCT FROM w.subject"
+    ),
+    "award_report_reconciliation": (
+        "SELECT coalesce(c.student_id, r.student_id) AS student_id, coalesce(c.cip_code, r.cip_code) AS cip_code,"
+        " coalesce(c.letter, r.letter) AS letter, r.term AS reported_term, c.completion_date,"
+        " CASE WHEN c.letter IS NULL THEN 'not_computed' WHEN r.letter IS NULL THEN 'unreported'"
+        " WHEN r.term = 20171 THEN 'on_time' ELSE 'late' END AS status"
+        " FROM (SELECT student_id, cip_code, letter, min(completion_date) AS completion_date FROM ("
+        "  SELECT * FROM esol_award UNION ALL SELECT * FROM abe_award UNION ALL SELECT * FROM ahs_award"
+        "  UNION ALL SELECT * FROM l9_award UNION ALL SELECT * FROM le_award) GROUP BY ALL) c"
+        " FULL JOIN (SELECT student_id, cip_code, upper(replace(letter, ' ', '')) AS letter, min(term) AS term FROM rawd"
+        "  WHERE term >= 20171 AND upper(replace(letter, ' ', '')) <> 'Z'"
+        "  AND cip_code IN ('1532010300', '1532010200', '1532010202', '1533010200', '1532010303') GROUP BY ALL) r"
+        "  ON (r.student_id, r.cip_code, r.letter) = (c.student_id, c.cip_code, c.letter)"
+        " WHERE c.letter IS NOT NULL OR r.term = 20171"
+    ),
     "award_calculation_run": (
         "SELECT student_id, cip_code, letter, completion_date FROM ("
         "SELECT * FROM esol_award UNION ALL SELECT * FROM abe_award UNION ALL SELECT * FROM ahs_award"

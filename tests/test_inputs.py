@@ -39,7 +39,7 @@ def test_bad_date_fails_the_run(spark, spoil):
     facts = Facts().enroll(S, "MTH0120", T, "11111", "20160829")
     spoil(facts)
     with pytest.raises(Exception, match="20160231"):
-        TermRun(facts.tables(spark), T).term_awards().collect()
+        TermRun(facts.tables(spark), T).awards().collect()
 
 
 def test_last_character_counts_for_the_code_page(spark):
@@ -95,7 +95,7 @@ def test_ledger_and_counts(spark):
     facts.reported_award(S, 20152, "1533010200", " a ").reported_award(S, 20152, "1532010200", "Z")
     facts.reported_award(S, 20152, "1532010300", "B")
     run = TermRun(facts.tables(spark), T)
-    awards = run.term_awards()
+    awards = run.awards()
     ledger = student_award_ledger(run).collect()
     old = {(r["cip_code"], r["letter"], r["rule"], r["term"], r["completion_date"]) for r in ledger if r["status"] == "reported"}
     assert old == {("1533010200", "A", "L9", 20152, None), ("1532010300", "B", None, 20152, None)}

@@ -26,14 +26,14 @@ def raw(spark):
 
 @pytest.fixture(scope="module")
 def baseline(spark, raw):
-    return rows_of(TermRun(Tables(spark, dict(raw))).term_awards())
+    return rows_of(TermRun(Tables(spark, dict(raw))).awards())
 
 
 def test_row_order_and_partitioning_do_not_matter(spark, raw, baseline):
     shuffled = dict(raw)
     for name in FACT_TABLES:
         shuffled[name] = raw[name].repartition(5).orderBy(F.rand(seed=11))
-    assert rows_of(TermRun(Tables(spark, shuffled)).term_awards()) == baseline
+    assert rows_of(TermRun(Tables(spark, shuffled)).awards()) == baseline
 
 
 def test_another_student_changes_nothing_for_others(spark, raw, baseline):
@@ -47,7 +47,7 @@ def test_another_student_changes_nothing_for_others(spark, raw, baseline):
     for name, rows in extra.rows.items():
         if rows:
             more[name] = raw[name].unionByName(spark.createDataFrame(rows, raw[name].schema))
-    got = TermRun(Tables(spark, more)).term_awards()
+    got = TermRun(Tables(spark, more)).awards()
     others = rows_of(got.where(F.col("student_id") != "999999999"))
     assert others == baseline
     assert got.where(F.col("student_id") == "999999999").count() > 0
@@ -55,7 +55,7 @@ def test_another_student_changes_nothing_for_others(spark, raw, baseline):
 
 def test_no_level_or_ahs_letter_twice_or_held(spark, raw):
     run = TermRun(Tables(spark, dict(raw)))
-    awards = run.term_awards().where(F.col("program").isin("ESOL", "ABE", "AHS"))
+    awards = run.awards().where(F.col("program").isin("ESOL", "ABE", "AHS"))
     assert awards.groupBy("student_id", "cip_code", "letter").count().where("count > 1").count() == 0
     for program, held in (("ESOL", run.esol_held), ("ABE", run.abe_held), ("AHS", run.ahs_held)):
         mine = awards.where(F.col("program") == program)
@@ -64,7 +64,7 @@ def test_no_level_or_ahs_letter_twice_or_held(spark, raw):
 
 def test_at_most_one_ahs_award_per_pass(spark, raw):
     run = TermRun(Tables(spark, dict(raw)))
-    ahs = run.ahs_awards()
+    ahs = run.awards("AHS")
     per_pass = ahs.groupBy("student_id", "completion_date").count()
     passes = run.ahs_passes.groupBy("student_id", F.col("grade_date").alias("completion_date")).count()
     over = per_pass.join(passes.withColumnRenamed("count", "passes"), ["student_id", "completion_date"])
@@ -106,7 +106,7 @@ def test_many_passes_of_one_course_award_like_few(spark):
         facts.enroll("000000001", "ENG1101", 20171, f"{i:05d}", "20160829", grade="A",
                      grade_date=f"201610{(i % 28) + 1:02d}")
     facts.enroll("000000001", "LIT1201", 20171, "99999", "20160829", grade="A", grade_date="20161002")
-    got = sorted((r["letter"], str(r["completion_date"])) for r in TermRun(facts.tables(spark)).ahs_awards().collect())
+    got = sorted((r["letter"], str(r["completion_date"])) for r in TermRun(facts.tables(spark)).awards("AHS").collect())
     assert got == [("A", "2016-10-01"), ("B", "2016-10-02"), ("C", "2016-10-02")]
 
 

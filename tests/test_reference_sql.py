@@ -40,7 +40,8 @@ def dataset(request):
 # The dirty copy holds a passing term-20171 class without a grade date; jobs
 # that award from passes must fail on it, naming the class.
 FAIL_ON_ODD = {"passed_courses", "ahs_awards", "apprenticeship_completion_awards",
-               "workplace_completion_awards", "term_awards"}
+               "workplace_completion_awards", "term_awards", "award_report_reconciliation",
+               "class_gain_outcomes"}
 
 
 @pytest.mark.parametrize("name", sorted(set(REFERENCE_SELECTS) - WRITING))

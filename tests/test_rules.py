@@ -58,7 +58,7 @@ def _abe(spark, pretest=("3.0", "20160801"), posttest=("6.2", "20161115"), extra
         facts.test(S, "TABE", form, subject, score, day)
     if setup:
         setup(facts)
-    return _awards(TermRun(facts.tables(spark), T).abe_awards())
+    return _awards(TermRun(facts.tables(spark), T).awards("ABE"))
 
 
 def test_abe_base_case(spark):
@@ -175,12 +175,12 @@ def _esol_window_case():
 
 def test_esol_history_position_window(spark):
     run = TermRun(_esol_window_case().tables(spark), T)
-    assert _awards(run.esol_awards()) == [("B", date(2016, 5, 1))]
+    assert _awards(run.awards("ESOL")) == [("B", date(2016, 5, 1))]
 
 
 def test_esol_own_window(spark):
     run = TermRun(_esol_window_case().tables(spark), T)
-    assert _awards(run.esol_awards(start="own")) == []
+    assert _awards(run.awards("ESOL", window_start="own")) == []
 
 
 # Course-based awards
@@ -192,54 +192,50 @@ def test_ahs_ordered_allocation(spark):
                                  ("ENG1102", "20161203", "3")]:
         facts.enroll(S, course, T, section, "20160829", grade="A", grade_date=day)
     facts.reported_award(S, 20162, "1532010202", "A")
-    got = _awards(TermRun(facts.tables(spark), T).ahs_awards())
+    got = _awards(TermRun(facts.tables(spark), T).awards("AHS"))
     assert got == [("B", date(2016, 12, 1)), ("C", date(2016, 12, 2))]
 
 
 def test_ahs_dropped_class_with_pass_counts(spark):
     facts = Facts().enroll(S, "ENG1101", T, "1", "20160829", txn="D", grade="a ", grade_date="20161201")
-    assert [a[0] for a in _awards(TermRun(facts.tables(spark), T).ahs_awards())] == ["A"]
+    assert [a[0] for a in _awards(TermRun(facts.tables(spark), T).awards("AHS"))] == ["A"]
 
 
 def test_completion_blocked_by_letter_under_any_code(spark):
     facts = Facts().enroll(S, "APR2001", T, "1", "20160829", grade="A", grade_date="20161201")
     facts.reported_award(S, 20162, "1532010200", "A")
-    from milepost.config import APPRENTICESHIP
-
-    assert TermRun(facts.tables(spark), T).completion_awards(APPRENTICESHIP).count() == 0
+    assert TermRun(facts.tables(spark), T).awards("L9").count() == 0
 
 
 @pytest.mark.parametrize("second_date, expected", [("20161215", 2), ("20161201", 1)])
 def test_completion_grade_dates(spark, second_date, expected):
     facts = Facts().enroll(S, "APR2001", T, "1", "20160829", grade="A", grade_date="20161201")
     facts.enroll(S, "APR2001", T, "2", "20160829", grade="S", grade_date=second_date)
-    from milepost.config import APPRENTICESHIP
-
-    awards = TermRun(facts.tables(spark), T).completion_awards(APPRENTICESHIP)
+    awards = TermRun(facts.tables(spark), T).awards("L9")
     assert awards.where(F.col("letter") == "A").count() == expected
 
 
 def test_failing_grade_earns_nothing(spark):
     facts = Facts().enroll(S, "APR2001", T, "1", "20160829", grade="F", grade_date="20161201")
-    assert TermRun(facts.tables(spark), T).term_awards().count() == 0
+    assert TermRun(facts.tables(spark), T).awards().count() == 0
 
 
 def test_pass_without_grade_date_fails(spark):
     facts = Facts().enroll(S, "APR2001", T, "1", "20160829", grade="A", grade_date=None)
     with pytest.raises(Exception, match="without grade date"):
-        TermRun(facts.tables(spark), T).term_awards().collect()
+        TermRun(facts.tables(spark), T).awards().collect()
 
 
 def test_missing_term_fails(spark):
     with pytest.raises(ValueError, match="30001"):
-        TermRun(Facts().tables(spark), 30001).term_awards()
+        TermRun(Facts().tables(spark), 30001).awards()
 
 
 def test_invalid_test_date_fails_naming_it(spark):
     facts = Facts().enroll(S, "MTH0120", T, "1", "20160829")
     facts.test(S, "TABE", "9M", "MA", "3.0", "20160231")
     with pytest.raises(Exception, match="20160231"):
-        TermRun(facts.tables(spark), T).abe_awards().collect()
+        TermRun(facts.tables(spark), T).awards("ABE").collect()
 
 
 def test_abe_level_outside_range_fails(spark):

@@ -33,7 +33,7 @@ def tables(spark):
 
 def test_award_calculation_run_writes_all_outputs(spark, tables, target):
     got = runs.award_calculation_run(tables, target)
-    expected = TermRun(tables).term_awards().select("student_id", "cip_code", "letter", "completion_date")
+    expected = TermRun(tables).awards().select("student_id", "cip_code", "letter", "completion_date")
     assert rows_of(got) == rows_of(expected)
     spells = spark.read.parquet(f"{target}/spells")
     run = TermRun(tables)
@@ -68,7 +68,7 @@ def test_write_keyed_append_checks_existing_rows(spark, target):
 
 def test_partial_build_load(spark, tables, target):
     got = runs.partial_build_load(tables, target)
-    awards = TermRun(tables).term_awards()
+    awards = TermRun(tables).awards()
     assert got.count() == awards.count()
     full = files.read_award_load(spark, target)
     assert len(full.columns) == 19
@@ -153,7 +153,7 @@ def test_term_report_snapshot(spark, tables, target):
 
 def test_awards_for_terms_one_term_equals_term_awards(spark, tables):
     one = awards_for_terms(tables, 20171, 20171)
-    assert rows_of(one) == rows_of(TermRun(tables, 20171).term_awards())
+    assert rows_of(one) == rows_of(TermRun(tables, 20171).awards())
 
 
 def test_awards_for_terms_never_repeat_a_letter(spark, tables):
