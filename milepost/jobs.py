@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost import config
 from milepost.operators import calendar, enrollment, load
-from milepost.plans import reports, runs
+from milepost.plans import input_store, reports, runs
 from milepost.plans.award_runs import awards_for_terms as _awards_for_terms
 from milepost.plans.awards import TermRun
 from milepost.sources.tables import Tables
@@ -323,6 +323,17 @@ def term_report_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return runs.term_report_snapshot(Tables.from_path(spark, source), target)
 
 
+def award_input_errors(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """Every input row that a term's awards would fail on or ignore, kept in an error table."""
+    target = _target(spark, source, f"award_input_errors/{term}")
+    return runs.award_input_errors(Tables.from_path(spark, source), target, term)
+
+
+def award_inputs_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Check the growing tables and store their good rows for award runs; rows by table and outcome."""
+    return input_store.refresh(Tables.from_path(spark, source), _target(spark, source, "award_inputs"))
+
+
 # Award feed mapping
 
 
@@ -349,7 +360,7 @@ def registration_dates_streaming(spark: SparkSession, source: str) -> DataFrame:
     source, so a rerun resumes where the last run stopped. If a file that
     was read before has changed or is gone, the log is read anew.
     """
-    base = f"{runs.output_root(spark)}/registration_stream/{_source_key(source)}"
+    base = f"{runs.output_root(spark)}/registration_dates_stream/{_source_key(source)}"
     log_files = f"{source.rstrip('/')}/class_log[.]parquet"
     run = registration.current_run(spark, log_files, f"{base}/files")
     return registration.registration_dates_streaming(spark, log_files, f"{base}/{run}/dates", f"{base}/{run}/checkpoint")

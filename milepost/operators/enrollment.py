@@ -60,7 +60,7 @@ def class_course_versions(classes: DataFrame, courses: DataFrame) -> DataFrame:
     )
 
 
-def _added_in_category(classes: DataFrame, courses: DataFrame, ics: tuple) -> DataFrame:
+def added_in_category(classes: DataFrame, courses: DataFrame, ics: tuple) -> DataFrame:
     """Added classes whose course has a version in one of the categories at the class term."""
     versions = courses.where(F.col("ics").isin(*ics))
     added = classes.where(F.col("txn_type") == "A")
@@ -120,7 +120,7 @@ def esol_enrollments(
     classes: DataFrame, courses: DataFrame, catalog: DataFrame, registrations: DataFrame
 ) -> DataFrame:
     """ESOL enrollments of all terms with registration date and initial level."""
-    added = _added_in_category(classes, courses, ICS_ESOL)
+    added = added_in_category(classes, courses, ICS_ESOL)
     with_level = effective_join(added, _initial_levels(catalog), "course_id", "term").select(
         "_fact.*", F.col("_dim.level_code").alias("level_code")
     )
@@ -145,7 +145,7 @@ def abe_enrollments(
 
     A qualifying class whose level code is not 1..4 fails the job, naming it.
     """
-    added = _added_in_category(classes, courses, ICS_ABE)
+    added = added_in_category(classes, courses, ICS_ABE)
     with_subject = added.join(subjects, "course_id")
     keyed = with_subject.join(registrations, ["student_id", "section_id"])
     return keyed.select(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from milepost import config
 from milepost.operators import calendar, load
+from milepost.operators.input_checks import input_errors
+from milepost.operators.lookups import bounded_broadcast
 from milepost.plans.awards import TermRun
 from milepost.sources import files
 from milepost.sources.tables import Tables
@@ -123,9 +125,15 @@ def term_report_snapshot(tables: Tables, target: str) -> DataFrame:
     """
     spark = tables.spark
     terms = calendar.reported_terms(tables.reported_enrollments, tables.calendar)
-    # Reported terms are a subset of the size-checked calendar.
-    rows = tables.reported_enrollments.join(
-        F.broadcast(terms.select("term", "term_number")), "term"
-    ).select("term", "term_number", "student_id", "state_term", "ics", "level_code")
-    files.write_term_snapshot(rows, terms, target)
-    return spark.read.parquet(target)
+    numbers = bounded_broadcast(terms.select("term", "term_number"))
+    columns = ("term_number", "student_id", "state_term", "ics", "level_code", "term")
+    rows = tables.reported_enrollments.join(numbers, "term").select(*columns)
+    files.write_term_snapshot(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)  # without rows there is no file to tell the schema
+
+
+def award_input_errors(tables: Tables, target: str, term: int = config.DEFAULT_TERM) -> DataFrame:
+    """Replace the error table of a term with all input rows that its awards would fail on or ignore."""
+    errors = input_errors(tables, term)
+    errors.write.mode("overwrite").parquet(target)
+    return tables.spark.read.schema(errors.schema).parquet(target)

@@ -91,11 +91,13 @@ def write_keyed(
 ) -> None:
     """Replace or append to a Parquet table, rejecting rows that would repeat a key.
 
-    On append the check covers the rows already in the table.
+    On append the check covers the rows already in the table. The rows are computed once, into the session's
+    checkpoint folder; they are checked there and reach the table only if they pass, so a repeated key leaves
+    the table as it was.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    combined = df
+    combined = df = df.checkpoint()
     if mode == "append":
         combined = df.select(*keys).unionByName(spark.read.parquet(target).select(*keys))
     check_unique(combined, keys, target)
@@ -138,12 +140,11 @@ def write_award_load(spark: SparkSession, rows: DataFrame, target: str) -> DataF
     return read_award_load(spark, target)
 
 
-def write_term_snapshot(df: DataFrame, terms: DataFrame, target: str) -> None:
-    """Replace a snapshot table with the rows of the listed terms, partitioned by term.
+def write_term_snapshot(rows: DataFrame, target: str) -> None:
+    """Replace a snapshot table, partitioned by term.
 
     Rows are only sorted within their partitions before the write, never
     shuffled by term: one term holds a large share of the rows, and
     gathering it into one task would serialize the write.
     """
-    rows = df.join(terms.select("term"), "term", "left_semi")
     rows.sortWithinPartitions("term").write.mode("overwrite").partitionBy("term").parquet(target)

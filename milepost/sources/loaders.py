@@ -138,7 +138,7 @@ def load_reported_enrollments(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """State-reported course enrollments with state codes translated to terms."""
     facts = raw.where(~is_blank("student_id")).select(
         text_id("student_id").alias("student_id"),
-        F.trim("state_term").cast("int").alias("state_term"),
+        F.trim("state_term").try_cast("int").alias("state_term"),
         F.trim("ics").alias("ics"),
         code("level_code").alias("level_code"),
     )
@@ -151,7 +151,7 @@ def load_reported_awards(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """State-reported awards with state codes translated to terms."""
     facts = raw.where(~is_blank("student_id")).select(
         text_id("student_id").alias("student_id"),
-        F.trim("state_term").cast("int").alias("state_term"),
+        F.trim("state_term").try_cast("int").alias("state_term"),
         F.trim("cip_code").alias("cip_code"),
         code("letter").alias("letter"),
         code("submission_type").alias("submission_type"),

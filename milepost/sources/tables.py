@@ -34,6 +34,12 @@ class Tables:
         """Tables stored as Parquet files named after the tables in one folder."""
         return cls(spark, _LazyFolder(spark, source))
 
+    def with_typed(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them given as their typed loads would give them."""
+        out = Tables(self.spark, self._raw)
+        out.__dict__.update(frames)
+        return out
+
     def raw(self, name: str) -> DataFrame:
         return self._raw[name]
 
