@@ -276,6 +276,26 @@ def award_report_reconciliation(spark: SparkSession, source: str, term: int = T)
     return reports.report_reconciliation(Tables.from_path(spark, source), term)
 
 
+def late_data_award_changes(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """A term's awards to correct with the state, because data arrived after the term was filed."""
+    return reports.late_data_changes(Tables.from_path(spark, source), term)
+
+
+def yearly_level_gain_report(spark: SparkSession, source: str, year: int = 2016) -> DataFrame:
+    """Students tested and advanced in a reporting year, by program, subject and entry level."""
+    return reports.yearly_level_gains(Tables.from_path(spark, source), year)
+
+
+def enrollment_persistence(spark: SparkSession, source: str) -> DataFrame:
+    """Periods of continuous enrollment by program and starting year."""
+    return reports.enrollment_persistence(Tables.from_path(spark, source))
+
+
+def class_award_eligibility(spark: SparkSession, source: str, term: int = T) -> DataFrame:
+    """Whether the award rules consider each class of a term, or why not."""
+    return reports.class_award_eligibility(Tables.from_path(spark, source), term)
+
+
 # Jobs that write
 
 

@@ -75,7 +75,7 @@ def esol_level(level_code: Column) -> Column:
     return F.greatest(F.array_position(codes, level_code) - 1, F.lit(0)).cast("int")
 
 
-def _initial_levels(catalog: DataFrame) -> DataFrame:
+def initial_levels(catalog: DataFrame) -> DataFrame:
     """Catalog rows that give an ESOL course its initial level."""
     valid = F.col("level_code").isNotNull() & ~F.col("level_code").isin(*ESOL_EXCLUDED_LEVELS)
     return catalog.where((F.col("point_type") == "AF") & valid).select("course_id", "level_code", "eff_term", "end_term")
@@ -86,7 +86,7 @@ def placed_classes(classes: DataFrame, courses: DataFrame, catalog: DataFrame, s
 
     A class has a row for each of its course's levels in force, and for each of its subjects.
     """
-    esol = _initial_levels(catalog).select("*", F.lit("ESOL").alias("program"), F.lit(None).cast("string").alias("subject"))
+    esol = initial_levels(catalog).select("*", F.lit("ESOL").alias("program"), F.lit(None).cast("string").alias("subject"))
     abe = subjects.select("*", F.lit("ABE").alias("program"), F.lit(0).alias("eff_term"), F.lit(OPEN_END_TERM).alias("end_term"))
     placed = effective_join(classes, esol.unionByName(abe), "course_id", "term").select(
         "_fact.*", "_dim.program", "_dim.subject", "_dim.level_code"
@@ -121,7 +121,7 @@ def esol_enrollments(
 ) -> DataFrame:
     """ESOL enrollments of all terms with registration date and initial level."""
     added = added_in_category(classes, courses, ICS_ESOL)
-    with_level = effective_join(added, _initial_levels(catalog), "course_id", "term").select(
+    with_level = effective_join(added, initial_levels(catalog), "course_id", "term").select(
         "_fact.*", F.col("_dim.level_code").alias("level_code")
     )
     keyed = with_level.join(registrations, ["student_id", "section_id"])

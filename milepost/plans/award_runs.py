@@ -79,7 +79,7 @@ class AwardRuns:
         numbered = gains.number_in_history(self.enrollments).where(self.in_range()).join(self.calendar, "term")
         with_spells = spells.with_spell_starts(numbered, self.reported_terms)
         return self.rules.applied_to(with_spells).select(
-            "scenario", "term", "program", "student_id", "subject", "position", "course_id", "section_id", "level",
+            "scenario", "term", "program", "student_id", "subject", "position", "course_id", "section_id", "level_code", "level",
             "registration_date", "pretest_months", "band_set", "esol_start",
             F.when(F.col("program") == "ESOL", F.col("esol_start")).otherwise(F.least("abe_start", "esol_start")).alias("held_from"),
             F.when(F.col("window_rule") == "own", F.col("registration_date")).otherwise(F.col("history_start")).alias("window_start"),

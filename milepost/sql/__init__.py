@@ -110,6 +110,21 @@ REFERENCE_SELECTS = {
         "  ON (r.student_id, r.cip_code, r.letter) = (c.student_id, c.cip_code, c.letter)"
         " WHERE c.letter IS NOT NULL OR r.term = 20171"
     ),
+    "enrollment_persistence": (
+        "SELECT program, year AS start_year, count(*) AS spells, count(*) FILTER (n > 1) AS returned,"
+        " count(*) FILTER (last_year > year) AS continued, count(*) FILTER (awarded) AS awarded FROM ("
+        " SELECT s.*, EXISTS (SELECT 1 FROM rawd r WHERE r.student_id = s.student_id AND upper(trim(r.letter)) <> 'Z'"
+        "  AND r.cip_code = CASE s.program WHEN 'ESOL' THEN '1532010300' ELSE '1532010200' END"
+        "  AND r.term BETWEEN s.first_term AND s.last_term) AS awarded"
+        " FROM (SELECT student_id, program, n, min(term) AS first_term, max(term) AS last_term, min(y) AS year, max(y) AS last_year"
+        "  FROM (SELECT *, sum(fresh) OVER (PARTITION BY student_id, program ORDER BY term) AS n"
+        "   FROM (SELECT *, CASE WHEN y - lag(y) OVER (PARTITION BY student_id, program ORDER BY term) < 2 THEN 0 ELSE 1 END AS fresh"
+        "    FROM (SELECT DISTINCT e.student_id, e.term, c.reporting_year AS y,"
+        "      CASE WHEN e.ics = '13204' AND e.level_code NOT IN ('H', 'K', 'L', 'M', 'X') THEN 'ESOL'"
+        "       WHEN e.ics IN ('13104', '13201', '13202', '13203') THEN 'ABE' END AS program"
+        "     FROM renr e JOIN cal c ON c.term = e.term) WHERE program IS NOT NULL)) GROUP BY student_id, program, n) s)"
+        " GROUP BY program, year"
+    ),
     "award_calculation_run": (
         "SELECT student_id, cip_code, letter, completion_date FROM ("
         "SELECT * FROM esol_award UNION ALL SELECT * FROM abe_award UNION ALL SELECT * FROM ahs_award"

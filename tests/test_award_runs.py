@@ -182,3 +182,47 @@ def test_reconciliation_statuses(spark):
     assert sorted(map(tuple, found)) == [
         ("000000030", "on_time", T), ("000000031", "late", 20172), ("000000032", "unreported", None), ("000000033", "not_computed", T)
     ]
+
+
+def test_awards_after_late_data(spark):
+    facts = Facts().enroll(S, "MTH0120", T, "1", "20160829")  # the last test in the window lowers the score later on
+    facts.test(S, "TABE", "9M", "MA", "3.0", "20160801").test(S, "TABE", "9M", "MA", "4.0", "20161101")
+    facts.test(S, "TABE", "9M", "MA", "3.5", "20170105")
+    facts.enroll("000000002", "ENG1101", T, "1", "20160829", grade="A", grade_date="20170301")
+    facts.enroll("000000003", "ENG1101", T, "1", "20160829", grade="A", grade_date="20161201")
+    found = lambda day=None: sorted(
+        (r["student_id"][-1], r["letter"], r["change"]) for r in reports.late_data_changes(facts.tables(spark), T, day).collect()
+    )
+    assert found() == [("2", "A", "gained")]
+    assert found(date(2017, 1, 1)) == [("1", "B", "lost"), ("2", "A", "gained")]
+    assert found(date(2018, 1, 1)) == []
+
+
+def test_yearly_gains_count_each_student_once(spark):
+    facts = Facts()
+    for i, posttest in enumerate(["4.0", "3.5", None]):
+        student = f"00000004{i}"
+        facts.enroll(student, "MTH0120", T, "1", "20160829").enroll(student, "MTH0140", 20172, "2", "20170110")
+        facts.test(student, "TABE", "9M", "MA", "3.0", "20160801")
+        if posttest:
+            facts.test(student, "TABE", "9M", "MA", posttest, "20161115")
+    row = reports.yearly_level_gains(facts.tables(spark), 2016).collect()
+    assert [tuple(r) for r in row] == [("ABE", "MA", 1, 3, 3, 2, 1, 1 / 3)]
+
+
+def test_eligibility_gives_the_first_reason(spark):
+    facts = Facts()
+    cases = [
+        ("MTH0120", {}, ("considered", "not_passed")),
+        ("MTH0120", {"txn": "D", "grade": "A"}, ("not_added", "no_letter")),
+        ("ENG1101", {"grade": "A"}, (None, "no_grade_date")),
+        ("ENG1101", {"grade": "A", "grade_date": "20161201"}, (None, "considered")),
+        ("NONE999", {"grade": "A", "grade_date": "20161201"}, ("no_version", "no_letter")),
+        ("MTH0120", {"section": "unlogged"}, ("no_registration", "not_passed")),
+    ]
+    for i, (course, more, _) in enumerate(cases):
+        facts.enroll(S, course, T, more.pop("section", str(i)), "20160829", **more)
+    facts.rows["class_log"].pop()
+    found = reports.class_award_eligibility(facts.tables(spark), T).orderBy("class_isn").collect()
+    for (_, _, (gain, passed)), row in zip(cases, found, strict=True):
+        assert gain in (None, row["gain_status"]) and row["pass_status"] == passed
