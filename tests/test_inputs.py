@@ -14,7 +14,7 @@ import pytest
 from milepost import jobs
 from milepost.functions.widths import cp1252_storable
 from milepost.plans.awards import TermRun
-from milepost.plans.reports import award_counts, student_award_ledger
+from milepost.plans.reports import award_counts, class_gain_outcomes, student_award_ledger
 from milepost.sources.files import read_award_feed
 from tests.synthetic import Facts
 
@@ -54,11 +54,15 @@ def test_malformed_feed_line_fails_a_count(spark, tmp_path):
         read_award_feed(spark, str(tmp_path / "feed.csv")).groupBy().count().collect()
 
 
-def test_enrollment_without_subject_keeps_its_window(spark):
-    run = TermRun(Facts().enroll(S, "MTH0120", T, "11111", "20160829").tables(spark), T)
-    enrolled = run.abe_enrollments
-    both = enrolled.unionByName(enrolled.selectExpr(*[f"CAST(NULL AS STRING) {c}" if c == "subject" else c for c in enrolled.columns]))
-    assert run.provide(abe_enrollments=both).abe_windows().count() == both.count()
+def test_class_without_subject_keeps_its_window_and_matches_no_test(spark):
+    facts = Facts().enroll(S, "MTH0120", T, "11111", "20160829")
+    facts.test(S, "TABE", "9M", None, "3.0", "20160801").test(S, "TABE", "9M", None, "6.2", "20161115")
+    tables = facts.tables(spark)
+    subjects = [("MTH0120", None, "2"), ("MTH0120", "MA", "2")]
+    tables._raw["course_subjects"] = spark.createDataFrame(subjects, "course_id string, subject string, level_code string")
+    run = TermRun(tables, T)
+    assert run.abe_windows().count() == 2 and run.abe_qualified().count() == 0
+    assert [r["outcome"] for r in class_gain_outcomes(tables, T).collect()] == ["no_pretest"] * 2
 
 
 def _log(spark, folder, rows, mode="overwrite"):
@@ -106,7 +110,7 @@ def test_ledger_and_counts(spark):
 
 
 def test_empty_range_of_terms_is_named(spark):
-    from milepost.plans.awards import awards_for_terms
+    from milepost.plans.award_runs import awards_for_terms
 
     with pytest.raises(ValueError, match="20172..20171"):
         awards_for_terms(Facts().tables(spark), 20172, 20171)
