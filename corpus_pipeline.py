@@ -3,7 +3,8 @@
 The stages drop documents of low quality, lines that recur across documents, all but one document of each
 group of near-duplicates and passages that repeat, and pack what is left into sequences of tokens. A stage
 is a function of the session, the documents and the folder of source tables, and gets all that the one
-before it kept.
+before it kept. Null and empty texts count as texts without words. Further columns of the documents keep their
+values, whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
     """Documents that the quality model doesn't reject. It is trained on the source's labels."""
     labels = table(spark, source, "labels").where(~held_out(F.col("doc_id")))
     model = quality.fit(table(spark, source, "documents"), labels, "quality")
-    return quality.score(docs, model).where("score >= 0.5").select(docs.columns)
+    return unpacked(quality.score(packed(docs), model).where("score >= 0.5"), docs)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    return with_text(docs, line_dedup.drop_recurring_lines(docs), F.col("text"))
+    return with_text(docs, unpacked(line_dedup.drop_recurring_lines(packed(docs)), docs), F.col("text"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -43,9 +44,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents from which nothing is removed keep their line breaks."""
-    removed = substring_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.when(F.col("kept").isNotNull(), F.col("kept")).otherwise(F.col("text"))
-    return with_text(docs, docs.join(removed, "doc_id", "left"), text)
+    removed = substring_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
+    return with_text(docs, docs.join(removed, "doc_id", "left"), F.coalesce("_left", "text"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -54,6 +54,17 @@ def training_sequences(spark: SparkSession, docs: DataFrame, source: str) -> Dat
     return packing.pack(pieces, CAPACITY)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but doc_id and text in one, where no operator overwrites them."""
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def unpacked(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs again."""
+    return changed.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
     """The columns of docs, with a new text and its length."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
