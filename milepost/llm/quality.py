@@ -74,8 +74,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = 8_00
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     share = min(1.0, max_examples / max(known.count(), 1))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = known.where(place < int(share * 1_000_000)).dropDuplicates(["doc_id"])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53))
+    sample = known.where(place < int(share * (1 << 53))).dropDuplicates(["doc_id"])
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int, ngrams binary"
     found = rows.mapInArrow(_ngram_rows, schema).toArrow()
