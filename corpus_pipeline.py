@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import line_dedup, ngram_join, packing, quality, substring_dedup
 from milepost.llm.queries import held_out, table, tokenizer_definition
+from milepost.plans.runs import output_root
 
 #: Tokens in a training sequence.
 CAPACITY = 4096
@@ -86,7 +87,7 @@ def run(spark: SparkSession, source: str) -> DataFrame:
     Each stage's result is written to a new folder in the session's checkpoint folder and read again, so
     that a later stage never repeats an earlier one.
     """
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus_pipeline-{uuid.uuid4()}"
+    folder = f"{output_root(spark)}/corpus_pipeline-{uuid.uuid4()}"
     docs = table(spark, source, "documents")
     for name, stage in STAGES:
         stage(spark, docs, source).write.parquet(f"{folder}/{name}")
