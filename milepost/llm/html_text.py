@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Sequence
+from math import isqrt
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.llm.words import phrase_hashes, word_hashes
+
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.DOTALL)
 ATTRIBUTES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -34,8 +38,8 @@ MARKS = frozenset(
     "footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe".split()
 )
-#: Lines aligned at a time; longer pages are aligned in sections.
-SECTION = 4_000
+#: Word pairs that describe a page, and the share of them that copies of a page have in common.
+SKETCH, COPY = 128, 0.8
 
 
 class Line(NamedTuple):
@@ -92,30 +96,35 @@ def lines_of(page: str) -> list[Line]:
     return lines
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
+def common_lines(a: Sequence[Hashable], b: Sequence[Hashable]) -> set[int]:
     """Which lines of a belong to a longest common subsequence with b.
 
     Each row of the usual table is one integer: bit j is 0 where taking b[j] too makes the subsequence
-    longer.
+    longer. Only some rows are kept; the ones between are computed again on the way back.
     """
-    shared: set[int] = set()
-    while a and b and a[-1] == b[-1]:
-        shared.add(len(a) - 1)
-        a, b = a[:-1], b[:-1]
     in_both = set(a) & set(b)
-    rows, there = [i for i, x in enumerate(a) if x in in_both], [x for x in b if x in in_both]
-    for k in range(0, max(len(rows), len(there)), SECTION):
-        own, other = rows[k : k + SECTION], there[k : k + SECTION]
-        places: dict[str, int] = {}
-        for j, x in enumerate(other):
-            places[x] = places.get(x, 0) | 1 << j
-        full = (1 << len(other)) - 1
-        table = [full]
-        for i in own:
-            row = table[-1]
-            hit = row & places.get(a[i], 0)
-            table.append((row + hit | row - hit) & full)
-        i, j = len(own), len(other)
+    own, there = [i for i, x in enumerate(a) if x in in_both], [x for x in b if x in in_both]
+    places: dict[Hashable, int] = {}
+    for j, x in enumerate(there):
+        places[x] = places.get(x, 0) | 1 << j
+    full = (1 << len(there)) - 1
+
+    def below(row: int, i: int) -> int:
+        hit = row & places[a[i]]
+        return (row + hit | row - hit) & full
+
+    step, row, kept = isqrt(len(own)) + 1, full, []
+    for k, i in enumerate(own):
+        if k % step == 0:
+            kept.append(row)
+        row = below(row, i)
+    shared: set[int] = set()
+    j = len(there)
+    for k in range(len(kept) - 1, -1, -1):
+        section, table = own[k * step : (k + 1) * step], [kept[k]]
+        for i in section:
+            table.append(below(table[-1], i))
+        i = len(section)
         while i and j:
             if table[i] >> j - 1 & 1:
                 j -= 1
@@ -123,69 +132,116 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
                 i -= 1
             else:
                 i, j = i - 1, j - 1
-                shared.add(own[i])
+                shared.add(section[i])
     return shared
 
 
-def main_text(page: list[Line], near: list[Line]) -> str:
-    """The lines of a page without those that the nearest page shares or the markup rules out.
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Few rows at a time, since pages may be long."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            yield from batch.slice(at, 64).to_pylist()
 
-    Lines inside an article element stay even if shared: a copy of an article is an article.
-    """
-    shared = common_lines([x.text for x in page], [x.text for x in near])
-    return "\n".join(x.text for i, x in enumerate(page) if not x.marked and (x.article or i not in shared))
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
+    for row in rows:
+        held.append(row)
+        if len(held) == 256:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+            held = []
+    if held:
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each page: its lines as hashes, the places of lines that the markup leaves open, and a sample of its word pairs."""
+
+    def outline(r: dict) -> tuple:
+        lines = lines_of(r["html"] or "")
+        hashes = word_hashes([x.text.encode("utf-8", "replace") for x in lines]).view(np.int64)
+        words = " ".join(x.text for x in lines if not x.marked).encode("utf-8", "replace").split()
+        pairs = np.unique(phrase_hashes(word_hashes(words), min(2, len(words) or 2)) >> np.uint64(33))[:SKETCH]
+        undecided = [i for i, x in enumerate(lines) if not x.marked and not x.article]
+        return r["host"], r["path"], r["key"], hashes, undecided, pairs.astype(np.int32)
 
-class Page(NamedTuple):
-    row: tuple
-    host: str
-    path: str
-    lines: list[Line]
+    schema = pa.schema(
+        [
+            ("host", pa.string()),
+            ("path", pa.string()),
+            ("key", pa.int64()),
+            ("lines", pa.list_(pa.int64())),
+            ("undecided", pa.list_(pa.int32())),
+            ("pairs", pa.list_(pa.int32())),
+        ]
+    )
+    return _batches(map(outline, _rows(batches)), schema)
+
+
+def _shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("key", pa.int64()), ("shared", pa.list_(pa.int32()))])
+    found = lambda r: sorted(common_lines(r["lines"], r["near_lines"]) & set(r["undecided"]))
+    return _batches(((r["host"], r["path"], r["key"], found(r)) for r in _rows(batches)), schema)
 
 
-def _same_start(a: str, b: str) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text(r: dict) -> str:
+        shared = set(r["shared"] or ())
+        return "\n".join(x.text for i, x in enumerate(lines_of(r["html"] or "")) if not x.marked and i not in shared)
 
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+    return _batches(((r["page_id"], r["url"], text(r)) for r in _rows(batches)), schema)
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages arrive by host and path, so that the nearest one is the one before or after."""
 
-    def pages() -> Iterator[Page | None]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                for r in batch.slice(at, 64).to_pylist():
-                    yield Page((r["page_id"], r["url"]), r["host"], r["path"], lines_of(r["html"] or ""))
-        yield None
+def _copies(a: Column, b: Column) -> Column:
+    """Whether two pages share most of their word pairs, estimated from the least hashes of both."""
+    least = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(F.array_intersect(least, a), b)) >= COPY * F.size(least)
 
-    before: Page | None = None
-    page: Page | None = None
-    out: list[tuple] = []
-    schema: pa.Schema | None = None
-    for after in pages():
-        if page is not None:
-            near = [x for x in (before, after) if x is not None and x.host == page.host]
-            nearest = max(near, key=lambda x: _same_start(x.path, page.path), default=None)
-            out.append((*page.row, main_text(page.lines, nearest.lines if nearest else [])))
-        before, page = page, after
-        if len(out) >= 1_000 or after is None and out:
-            ids, urls, texts = zip(*out, strict=True)
-            schema = schema or pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], schema=schema)
-            out = []
+
+def nearest_pages(ranked: DataFrame) -> DataFrame:
+    """For each page with undecided lines, the nearest page of its host that isn't a copy of it.
+
+    `ranked` has host, path, rank (by host and path, without gaps), undecided and pairs. Looks one place up
+    and down, then two, four and so on while it meets only copies, so that a long run of copies takes few
+    rounds. Of two pages equally far away, the one that shares more leading parts of the path is nearer.
+    Returns rank and near; pages whose host has nothing but copies are left out.
+    """
+    others = ranked.select(F.col("rank").alias("near"), F.col("host").alias("near_host"), F.col("path").alias("near_path"), F.col("pairs").alias("near_pairs"))
+    parts, near_parts = F.split("path", "/"), F.split("near_path", "/")
+    same_start = F.size(
+        F.filter(F.sequence(F.lit(1), F.size(parts)), lambda n: F.slice(parts, F.lit(1), n) == F.slice(near_parts, F.lit(1), n))
+    )
+    waiting = ranked.where(F.size("undecided") > 0).select("rank", "host", "path", "pairs")
+    found, distance = waiting.select("rank", F.col("rank").alias("near")).limit(0), 1
+    while not waiting.isEmpty():
+        met = (
+            waiting.select("*", F.explode(F.array(F.col("rank") - distance, F.col("rank") + distance)).alias("near"))
+            .join(others, "near")
+            .where(F.col("host") == F.col("near_host"))
+            .withColumn("nearness", F.when(~_copies(F.col("pairs"), F.col("near_pairs")), F.struct(same_start, -F.col("near"))))
+            .groupBy("rank")
+            .agg(F.max_by("near", "nearness").alias("near"))
+            .checkpoint()
+        )
+        found = found.union(met.where(F.col("near").isNotNull()))
+        waiting = waiting.join(met.where(F.col("near").isNull()).select("rank"), "rank", "left_semi")
+        distance *= 2
+    return found
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The article of each page, without what surrounds it.
 
-    Pages are sorted by host and URL path over all partitions, each is paired with the neighbour whose
-    path starts like its own for longest, their lines are aligned by longest common subsequence, and
-    shared lines go. At the edge of a partition the neighbour on the inside is taken. Where the markup
-    says what a line is (navigation, footers, forms, adverts, comments; or an article element), that
-    counts more than the comparison.
+    Where the markup says what a line is (navigation, footers, forms, adverts, comments; or an article
+    element), it decides. All other lines are decided by comparison: each page is paired with the page of the
+    nearest URL path on its host that isn't a copy of it, their lines are aligned by longest common
+    subsequence, and shared lines go. Pages are ranked over the whole table, so the text doesn't depend on
+    partitions. A page without such a neighbour keeps its undecided lines.
 
     `pages` has page_id, url and html; other columns are not read. Returns page_id, url, text (blocks
     joined by newlines; empty if none) and n_chars. A null html counts as empty; pages with a null or
-    odd url are compared with each other.
+    odd url are compared with each other; repeated rows get the same text.
     """
     split_url = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
@@ -195,10 +251,33 @@ def extract_text(pages: DataFrame) -> DataFrame:
         "html",
         F.lower(F.regexp_extract(url, split_url, 1)).alias("host"),
         F.regexp_extract(url, split_url, 2).alias("path"),
+        F.xxhash64("html").alias("key"),
+    )
+    place = ["host", "path", "key"]
+    outlines = (
+        placed.select(*place, "html")
+        .mapInArrow(_outlines, "host string, path string, key long, lines array<long>, undecided array<int>, pairs array<int>")
+        .dropDuplicates(place)
+        .repartitionByRange(*place)
+        .sortWithinPartitions(*place)
+        .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"))
+        .checkpoint()
+    )
+    # one row for each partition
+    starts = outlines.groupBy("part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
+    ahead = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = starts.select("part", (ahead - F.col("first")).alias("shift"))
+    ranked = outlines.join(F.broadcast(starts), "part").withColumn("rank", F.col("row") + F.col("shift"))
+    shared = (
+        nearest_pages(ranked)
+        .join(ranked.select("rank", *place, "lines", "undecided"), "rank")
+        .join(ranked.select(F.col("rank").alias("near"), F.col("lines").alias("near_lines")), "near")
+        .select(*place, "lines", "undecided", "near_lines")
+        .mapInArrow(_shared_lines, "host string, path string, key long, shared array<int>")
     )
     return (
-        placed.repartitionByRange("host", "path", "page_id")
-        .sortWithinPartitions("host", "path", "page_id")
-        .mapInArrow(_differences, "page_id long, url string, text string")
+        placed.join(shared, place, "left")
+        .select("page_id", "url", "html", "shared")
+        .mapInArrow(_texts, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )

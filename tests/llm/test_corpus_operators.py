@@ -194,6 +194,35 @@ def test_page_text(spark):
     assert [found[i]["text"] for i in range(5)] == [f"Title {i}\nOne& two three\nFour" for i in range(3)] + ["", ""]
 
 
+def made_up_site(n: int) -> list[tuple[int, str, str]]:
+    """Stories in div elements under an unmarked menu; every third page has copies, whole or edited."""
+    draw = random.Random(7)
+    story = lambda: ["".join(f"{w} " for w in draw.choices(WORDS, k=30)).strip() for _ in range(3)]
+    rows, menu = [], ["Home", "All our stories", "Write to us"]
+    for i in range(n):
+        told = story()
+        for k in range(1 if i % 3 else 9):
+            lines = menu + [*told[:2], told[2].replace(" ", " again ", 1) if k % 2 else told[2]] + ["The end of the page"]
+            rows.append((len(rows), f"http://a.example/{i // 5}/{i}?copy={k}", "".join(f"<div>{x}</div>" for x in lines)))
+    return rows
+
+
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_unmarked_pages_keep_their_stories_and_lose_their_menu(spark, partitions):
+    rows = made_up_site(12)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    found = by_id(html_text.extract_text(pages), "page_id")
+    for i, _, page in rows:
+        assert found[i]["text"].split("\n") == [x.text for x in html_text.lines_of(page)][3:-1]
+
+
+def test_pages_without_another_to_compare_with_stay_whole(spark):
+    rows = [(i, f"http://a.example/{i}", "<div>Only</div><div>one story here</div>") for i in range(5)] + [(5, "http://b.example/", "<div>x</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [by_id(html_text.extract_text(pages), "page_id")[i]["text"] for i in (0, 4, 5)] == ["Only\none story here"] * 2 + ["x"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_common_lines_match_the_usual_table():
     draw = random.Random(4)
     for _ in range(300):
