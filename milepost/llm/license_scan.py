@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.expressions import given
+
 #: Phrases that name a license by themselves, and the label they give.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -42,19 +44,25 @@ def phrase_places(words: Column, phrase: str) -> Column:
 def template_matches(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.85
 ) -> DataFrame:
-    """Every line of a text that holds at least `threshold` of a template's distinct words.
+    """Every place where a few consecutive words hold at least `threshold` of a template's distinct words.
 
-    An exact join of sets. All words are ordered by how many documents of the whole corpus have them.
-    A line that shares enough words with a template has one of the template's rarest few (its prefix),
-    so only lines with such a word are compared, and only at the first word they share. Lines with too
-    few words are left out before that.
+    An exact join of sets: the template's words, and those of every block of a text. A block is any run of
+    words that is longer than the template by the factor 1 / `threshold`, wherever lines break. All words
+    are ordered by how many documents of the whole corpus have them. A block that shares enough words with a
+    template has one of the template's rarest few (its prefix), so only blocks around such a word are
+    compared, and only for the first word that they share. Places with too few of the words around are left
+    out before their blocks are compared.
 
-    `docs` has doc_id and text. Returns doc_id, line (from 0), label and containment (0 to 1).
+    `docs` has doc_id and text. Returns doc_id, word (the place of the first shared word, from 0), label and
+    containment (0 to 1, that of the best block with this word).
     """
     spark = docs.sparkSession
-    sets = [(label, sorted(set(filter(None, re.split(NO_WORD, text.lower()))))) for label, text in templates]
-    schema = "word string, label string, words array<string>, least int, before int"
-    vocabulary = sorted({w for _, words in sets for w in words})
+    sets = []
+    for label, text in templates:
+        words = [w for w in re.split(NO_WORD, text.lower()) if w]
+        sets.append((label, sorted(set(words)), math.ceil(len(words) / threshold - 1e-9)))
+    schema = "word string, label string, words array<string>, least int, block int"
+    vocabulary = sorted({w for _, words, _ in sets for w in words})
     texts = docs.select("doc_id", "text")
     # as many rows as the templates have words
     counts = (
@@ -64,25 +72,41 @@ def template_matches(
     )
     frequency = {r["word"]: r["count"] for r in counts.collect()}
     index = []
-    for label, words in sets:
+    for label, words, block in sets:
         words.sort(key=lambda w: (frequency.get(w, 0), w))
         least = math.ceil(threshold * len(words) - 1e-9)
-        index += [(w, label, words, least, k) for k, w in enumerate(words[: len(words) - least + 1])]
+        index += [(w, label, words, least, block) for w in words[: len(words) - least + 1]]
     if not index:
-        return docs.limit(0).select("doc_id", F.lit(0).alias("line"), F.lit("").alias("label"), F.lit(1.0).alias("containment"))
-    prefixes = sorted({row[0] for row in index})
-    some = F.lower("text").rlike("|".join(map(re.escape, prefixes)))
-    lines = texts.where(some).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    lines = lines.where(F.lower("block").rlike("|".join(map(re.escape, prefixes))))
-    lines = lines.select("doc_id", "line", F.array_distinct(words_of(F.col("block"))).alias("block_words"))
-    candidates = lines.select("*", F.explode(F.array_intersect("block_words", F.lit(prefixes))).alias("word"))
-    shared = F.array_intersect("words", "block_words")
+        return docs.limit(0).select("doc_id", F.lit(0).alias("word"), F.lit("").alias("label"), F.lit(1.0).alias("containment"))
+    prefixes, longest = sorted({row[0] for row in index}), max(row[4] for row in index)
+
+    def surroundings(known: Column) -> Column:
+        """Each place of a prefix word, with the words of all blocks around it."""
+
+        def around(w: Column, i: Column) -> Column:
+            start = F.greatest(i - longest + 1, F.lit(0))
+            near = F.slice(known, start + 1, i - start + longest)
+            return F.when(w.isin(prefixes), F.struct(w.alias("word"), i.alias("place"), (i - start).alias("at"), near.alias("near")))
+
+        return F.array_compact(F.transform(known, around))
+
+    found = (
+        texts.where(F.lower("text").rlike("|".join(map(re.escape, prefixes))))
+        .select("doc_id", F.explode(given(words_of(F.col("text")), surroundings)).alias("found"))
+        .select("doc_id", "found.*")
+    )
+
+    def shared_in(start: Column) -> Column:
+        shared = F.array_intersect("words", F.slice("near", start + 1, F.col("block")))
+        return given(shared, lambda x: F.when(F.get(x, F.lit(0)) == F.col("word"), F.size(x)))
+
+    starts = F.sequence(F.greatest(F.col("at") - F.col("block") + 1, F.lit(0)), F.col("at"))
     return (
-        candidates.join(F.broadcast(spark.createDataFrame(index, schema)), "word")
-        .where((F.size("block_words") >= F.col("least")) & (F.size("words") - F.col("before") >= F.col("least")))
-        .withColumn("shared", shared)
-        .where((F.size("shared") >= F.col("least")) & (F.get("shared", F.lit(0)) == F.col("word")))
-        .select("doc_id", "line", "label", (F.size("shared") / F.size("words")).alias("containment"))
+        found.join(F.broadcast(spark.createDataFrame(index, schema)), "word")
+        .where(F.size(F.array_intersect("words", "near")) >= F.col("least"))
+        .withColumn("shared", F.array_max(F.transform(starts, shared_in)))
+        .where(F.col("shared") >= F.col("least"))
+        .select("doc_id", F.col("place").alias("word"), "label", (F.col("shared") / F.size("words")).alias("containment"))
     )
 
 
@@ -113,7 +137,7 @@ def license_scan(
         F.flatten(F.array(*found)).cast("array<long>").alias("places"),
         F.array_distinct(F.array_compact(F.array(*labels))).alias("base"),
     )
-    # at most one label for each template and document
+    # at most as many labels as there are templates
     more = (
         template_matches(docs, templates, threshold)
         .groupBy("doc_id")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.expressions import given
 from milepost.llm.links import components
 
 #: Stands for a word that varies.
@@ -18,11 +18,6 @@ SKETCH = 128
 BANDS, ROWS = 20, 4
 
 
-def given(value: Column, result: Callable[[Column], Column]) -> Column:
-    """An expression of a value that is computed once, also if lambdas in it use the value."""
-    return F.get(F.transform(F.array(value), result), F.lit(0))
-
-
 def sketch_of(text: Column) -> Column:
     """A sample of a text's word pairs, as hashes: those with the least hash, so that edited copies have nearly the same."""
     words = F.split(F.translate(text, "\n", " "), " ")

@@ -7,10 +7,12 @@ uses itself.
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from milepost.llm import bpe, exact_dedup, html_text, license_scan, line_dedup, ngram_join, packing, quality, substring_dedup
@@ -173,6 +175,34 @@ def test_licenses(spark):
     assert (found[0]["first_word"], found[0]["last_word"], found[5]["last_word"], found[3]["first_word"]) == (1, 4, 2, None)
 
 
+def test_license_statements_match_a_comparison_of_all_blocks(spark):
+    draw = random.Random(9)
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted."
+    gpl = "the bridge is general and wide, open to the public, who need no license; a gnu was licensed to graze under it all year"
+    texts = [bsd, f"x y\n{bsd}", gpl, None, "", "license " * 3000]
+    vocabulary = sorted({w for _, t in license_scan.TEMPLATES for w in re.findall("[a-z0-9]+", t.lower())} | {"other", "words"})
+    for _, template in license_scan.TEMPLATES * 6:
+        words = template.split()
+        for _ in range(draw.randint(0, 4)):
+            words.insert(draw.randint(0, len(words)), draw.choice(vocabulary))
+        del words[draw.randrange(len(words))]
+        texts.append(" ".join(draw.choices(vocabulary, k=15) + words + draw.choices(vocabulary, k=15)))
+    expected = {}
+    for i, text in enumerate(texts):
+        have = re.findall("[a-z0-9]+", (text or "").lower())
+        for label, template in license_scan.TEMPLATES:
+            wanted = re.findall("[a-z0-9]+", template.lower())
+            size, wanted = -(-len(wanted) * 100 // 85), set(wanted)
+            best = max(len(wanted & set(have[k : k + size])) / len(wanted) for k in range(max(1, len(have))))
+            if best >= 0.85:
+                expected[i, label] = max(best, expected.get((i, label), 0))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.template_matches(docs).groupBy("doc_id", "label").agg(F.max("containment").alias("best")).collect()
+    assert {(r["doc_id"], r["label"]): r["best"] for r in found} == pytest.approx(expected)
+    assert expected[0, "bsd"] == expected[1, "bsd"] == 1 and not any(i == 2 for i, _ in expected) and len(expected) > 20
+    assert license_scan.license_scan(docs.limit(0)).count() == 0
+
+
 def test_quality_model_learns_held_out_texts(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices(WORDS, k=40)).replace(" ", " " if i % 2 else "!! ") for i in range(200)]
