@@ -12,17 +12,33 @@ from milepost.llm.links import components
 
 #: Stands for a word that varies.
 FIELD = "<*>"
+#: Lines of program code: indented, or with a sign at the end that ends a statement.
+CODE = r"^(?:\t| {2,})|[{};]\s*$"
 #: Word pairs that describe a text.
 SKETCH = 128
 #: Bands and hashes a band by which near-duplicates meet; texts that share 80 % of their pairs miss in 3 of 100,000 cases.
 BANDS, ROWS = 20, 4
 
 
+def word_pairs(text: Column) -> Column:
+    words = F.split(F.translate(text, "\n", " "), " ")
+    return given(words, lambda known: F.transform(known, lambda w, i: F.hash(w, F.get(known, i + 1))))
+
+
 def sketch_of(text: Column) -> Column:
     """A sample of a text's word pairs, as hashes: those with the least hash, so that edited copies have nearly the same."""
-    words = F.split(F.translate(text, "\n", " "), " ")
-    pairs = F.array_distinct(given(words, lambda known: F.transform(known, lambda w, i: F.hash(w, F.get(known, i + 1)))))
-    return F.transform(F.slice(F.sort_array(pairs), 1, SKETCH), lambda x: F.hash(x))
+    return F.transform(F.slice(F.sort_array(F.array_distinct(word_pairs(text))), 1, SKETCH), lambda x: F.hash(x))
+
+
+def sketches_around(text: Column, lines: Column, sketch: Column) -> Column:
+    """For each line that is a quarter of the text or more, the sketch of the text without it; null for all others."""
+
+    def around(line: Column) -> Column:
+        rest = F.array_except(sketch, F.transform(word_pairs(line), lambda x: F.hash(x)))
+        whole = F.length(line) == F.length(text)
+        return F.when(whole, F.array().cast("array<int>")).when(4 * F.length(line) >= F.length(text), rest)
+
+    return F.transform(lines, around)
 
 
 def near_duplicate_classes(texts: DataFrame) -> DataFrame:
@@ -50,7 +66,7 @@ def templates_of(lines: Column, min_words: int, constant: float) -> Column:
     All have the number of words and the leading words. The first fixes all other words, too; the others
     leave a variable field of a share of 1 - `constant` in the middle or at the end. Words with digits
     are variable in all of them. Lines of fewer than twice `min_words` words have only the first, and in
-    those of fewer than `min_words` words digits are fixed, too. Blank lines have none.
+    those of fewer than `min_words` words digits are fixed, too. Blank lines and lines of program code have none.
     """
     long = lambda x: F.size(F.split(x, " ")) >= min_words
     masked = F.transform(
@@ -70,16 +86,22 @@ def templates_of(lines: Column, min_words: int, constant: float) -> Column:
             .otherwise(F.array(F.xxhash64(words), middle, end))
         )
 
-    return F.transform(masked, keys)
+    return F.transform(masked, lambda words, i: F.when(F.get(lines, i).rlike(CODE), F.array().cast("array<long>")).otherwise(keys(words)))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: int = 4, constant: float = 0.7) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, min_documents: int = 10, min_share: float = 0.001, min_words: int = 4, constant: float = 0.7
+) -> DataFrame:
     """Drop lines whose template recurs across documents.
 
     Lines are parsed by a tree of fixed depth (see `templates_of`): by their number of words, the leading
     words and the words after a variable field. A template recurs if at least `min_documents` different
-    documents have it. Copies of a document share their lines, which makes none of them a notice; so a
-    group of near-duplicates (see `near_duplicate_classes`) counts once, however large it is.
+    documents have it. Short lines, of fewer than twice `min_words` words, must also stand in a share of
+    `min_share` of all documents: in a large corpus, many people write the same few words by themselves.
+
+    Copies of a document share their lines, which makes none of them a notice; so a group of near-duplicates
+    (see `near_duplicate_classes`) counts once, however large it is. Texts are compared without the line in
+    question if that is a large part of them; so a long notice under different short texts is found.
 
     `docs` has doc_id and text, and may have other columns, which are kept (n_lines and n_dropped are
     replaced). Returns its rows with the text left, n_lines and n_dropped. A null text stays null and has
@@ -88,24 +110,48 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, min_words: in
     """
     parsed = (
         docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", F.split("text", "\n").alias("lines"), sketch_of(F.col("text")).alias("sketch"))
-        .select("doc_id", "sketch", templates_of(F.col("lines"), min_words, constant).alias("templates"))
+        .select("doc_id", "text", F.split("text", "\n").alias("lines"), sketch_of(F.col("text")).alias("sketch"))
+        .select(
+            "doc_id",
+            "sketch",
+            templates_of(F.col("lines"), min_words, constant).alias("templates"),
+            sketches_around(F.col("text"), F.col("lines"), F.col("sketch")).alias("around"),
+        )
         .checkpoint()
-        .withColumn("id", F.xxhash64("sketch"))
     )
-    found = parsed.select("doc_id", "id", F.explode(F.array_distinct(F.flatten("templates"))).alias("template"))
-    # texts with equal sketches are one; only those with a frequent template need a class
-    holders = found.select("id", "template").distinct()
-    frequent = holders.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
+    # a short line has one template only
+    own = F.xxhash64("sketch")
+    lines = F.transform(
+        F.arrays_zip("templates", "around"),
+        lambda x: F.transform(
+            x["templates"],
+            lambda t: F.struct(
+                t.alias("template"),
+                F.when(x["around"].isNull(), own).otherwise(F.xxhash64(x["around"])).alias("id"),
+                (F.size(x["templates"]) == 1).alias("short"),
+            ),
+        ),
+    )
+    found = parsed.select("doc_id", F.explode(F.array_distinct(F.flatten(lines))).alias("line")).select("doc_id", "line.*")
+    least = F.when(F.col("short"), max(min_documents, min_share * parsed.count())).otherwise(min_documents)
+    # equal sketches are one text; only those with a frequent template need a class
+    holders = found.select("id", "template", "short").distinct()
+    frequent = holders.groupBy("template", "short").count().where(F.col("count") >= least).select("template")
     holders = holders.join(frequent, "template").checkpoint()
-    texts = parsed.select("id", "sketch").join(holders.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    texts = (
+        parsed.select(F.explode(F.array_compact(F.array_append("around", F.col("sketch")))).alias("sketch"))
+        .select(F.xxhash64("sketch").alias("id"), "sketch")
+        .join(holders.select("id").distinct(), "id", "left_semi")
+        .dropDuplicates(["id"])
+        .checkpoint()
+    )
     recurring = (
         holders.join(near_duplicate_classes(texts), "id")
-        .select("template", "class")
+        .select("template", "short", "class")
         .distinct()
-        .groupBy("template")
+        .groupBy("template", "short")
         .count()
-        .where(F.col("count") >= min_documents)
+        .where(F.col("count") >= least)
     )
     hits = found.join(recurring.select("template"), "template").groupBy("doc_id").agg(F.collect_set("template").alias("hits"))
     places = F.filter(

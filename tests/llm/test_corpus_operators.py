@@ -167,6 +167,30 @@ def test_short_recurring_lines_go_and_blank_ones_stay(spark):
     assert [found[i]["text"] for i in range(12)] == [t.replace("Read more\n", "") for t in texts]
 
 
+def test_a_long_notice_goes_from_short_texts_and_code_stays(spark):
+    draw = random.Random(12)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    notice = line(60)
+    texts = [f"{line(8)}\n{notice}" for _ in range(40)] + [f"{line(20)}\n    return x\n}}\n{line(9)};" for _ in range(12)]
+    found = by_id(line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(len(texts))] == [t.split("\n")[0] if i < 40 else t for i, t in enumerate(texts)]
+
+
+def test_recurring_lines_match_a_count_of_documents(spark):
+    """Short lines need a share of the documents, long ones only a number of them."""
+    draw = random.Random(13)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    common = [line(draw.choice([2, 5, 9, 14])) for _ in range(30)]
+    texts = ["\n".join([line(25), *(x for k, x in enumerate(common) if draw.random() < k / 150), line(25)]) for _ in range(200)]
+    documents = Counter(x for t in texts for x in set(t.split("\n")))
+    gone = {x for x, n in documents.items() if n >= (10 if len(x.split()) >= 8 else 20)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(line_dedup.drop_recurring_lines(docs, min_documents=10, min_share=0.1))
+    assert [found[i]["text"].split("\n") for i in range(200)] == [[x for x in t.split("\n") if x not in gone] for t in texts]
+    assert {len(x.split()) >= 8 for x in gone} == {len(x.split()) >= 8 for x in documents if x not in gone and documents[x] > 5} == {True, False}
+    assert line_dedup.drop_recurring_lines(docs.limit(0)).count() == 0
+
+
 def test_licenses(spark):
     texts = ["x All rights\nreserved. CC-BY", "Released under the MIT License.", "the mit", None, "", "cc. by cc by"]
     found = by_id(license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
