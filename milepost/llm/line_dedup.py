@@ -35,8 +35,8 @@ def sketches_around(text: Column, lines: Column, sketch: Column) -> Column:
 
     def around(line: Column) -> Column:
         rest = F.array_except(sketch, F.transform(word_pairs(line), lambda x: F.hash(x)))
-        whole = F.length(line) == F.length(text)
-        return F.when(whole, F.array().cast("array<int>")).when(4 * F.length(line) >= F.length(text), rest)
+        size, whole = F.octet_length(line), F.octet_length(text)
+        return F.when(size == whole, F.array().cast("array<int>")).when(4 * size >= whole, rest)
 
     return F.transform(lines, around)
 
