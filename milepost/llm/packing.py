@@ -37,6 +37,13 @@ NEW_CHARACTERS = re.compile(
 #: Parts of texts remembered by a Python worker. When it is full, those met first stay: most are frequent.
 REMEMBERED, STAYING = 600_000, 150_000
 
+#: Classes of lengths in the configuration program, and units of room that a sequence has there.
+CLASSES, UNITS = 64, 256
+#: How fast the price of a class falls while its pieces are placed.
+STEEPNESS = 8.0
+#: The share of tokens, in the shortest pieces, that fills the room which patterns leave.
+HELD_BACK = 1 / 32
+
 #: A way to fill a sequence: how many pieces of each length; and how many sequences are filled so.
 Pattern = tuple[dict[int, int], int]
 
@@ -119,94 +126,139 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_id}, piece int, start long, length long, ids binary")
 
 
-def best_pattern(price: np.ndarray) -> dict[int, int]:
-    """The dearest way to fill a sequence, by dynamic programming. price: by length; -inf if there is none."""
-    capacity = len(price) - 1
-    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
-    for c in range(1, capacity + 1):
-        values = best[c - 1 :: -1][:c] + price[1 : c + 1]
+def length_classes(counts: np.ndarray, most: int, unit: int) -> list[np.ndarray]:
+    """Neighbouring lengths in classes that hold about equally many tokens, each with its longest length first.
+
+    All lengths of a class take the same number of units of room.
+    """
+    there = np.flatnonzero(counts)
+    tokens = np.cumsum(there * counts[there])
+    units = -(-there // unit)
+    last = np.searchsorted(units, units, side="right") - 1
+    starts = np.flatnonzero(np.diff((tokens[last] - 1) * most // tokens[-1])) + 1
+    return [part[::-1] for part in np.split(there, starts)]
+
+
+def best_pattern(width: np.ndarray, price: np.ndarray, room: int) -> np.ndarray:
+    """The dearest way to fill a sequence, by dynamic programming: how many pieces of each class."""
+    best, taken = np.zeros(room + 1), np.full(room + 1, -1)
+    for c in range(int(width.min()), room + 1):
+        values = np.where(width <= c, best[c - width] + price, -np.inf)
         k = int(values.argmax())
-        best[c], taken[c] = (values[k], k + 1) if values[k] > best[c - 1] else (best[c - 1], 0)
-    pattern: Counter[int] = Counter()
-    c = capacity
+        best[c], taken[c] = (values[k], k) if values[k] > best[c - 1] else (best[c - 1], -1)
+    pattern, c = np.zeros(len(width), dtype=np.int64), room
     while c > 0:
-        pattern[int(taken[c])] += 1
-        c -= max(int(taken[c]), 1)
-    del pattern[0]
-    return dict(pattern)
+        if taken[c] >= 0:
+            pattern[taken[c]] += 1
+            c -= width[taken[c]]
+        else:
+            c -= 1
+    return pattern
 
 
-def fractional_patterns(counts: np.ndarray, rounds: int) -> list[tuple[dict[int, int], float]]:
-    """Solve the configuration program roughly by multiplicative weights.
+def class_patterns(classes: list[np.ndarray], counts: np.ndarray, unit: int, sequences: int, rounds: int) -> list[tuple[np.ndarray, int]]:
+    """Solve the configuration program by multiplicative weights, and round the solution.
 
-    It asks for the fewest sequences, in fractions of patterns, that hold all pieces. Each round takes
-    the pattern that is worth most at the present prices, as often as its scarcest length allows, and
-    lowers the price of a length by the share of it that has been placed. Pieces are worth their length
-    at first.
+    It asks for ways to fill sequences that together hold all pieces. Each round fills an equal share of
+    `sequences` by the pattern that is worth most at the present prices. A class is worth its width at
+    first, and less the larger the part of it that has been placed. Shares are rounded so that
+    they still add up to `sequences`.
     """
-    lengths = np.arange(len(counts))
-    placed = np.zeros(len(counts))
-    found: dict[tuple, float] = {}
+    width = np.array([-(-int(lengths[0]) // unit) for lengths in classes])
+    demand = np.array([counts[lengths].sum() for lengths in classes])
+    room, placed = (len(counts) - 1) // unit, np.zeros(len(classes))
+    sequences = min(sequences, -(-int(width @ demand) // room))
+    found: Counter[tuple[int, ...]] = Counter()
     for _ in range(rounds):
-        share = placed / np.maximum(counts, 1)
-        price = np.where((counts > 0) & (share < 1), lengths * np.exp(-share), -np.inf)
-        pattern = best_pattern(price)
-        if not pattern:
-            break
-        times = min((counts[n] - placed[n]) / k for n, k in pattern.items())
-        step = max(times / 2, min(times, 1.0))
-        for n, k in pattern.items():
-            placed[n] += step * k
-        key = tuple(sorted(pattern.items()))
-        found[key] = found.get(key, 0.0) + step
-    return [(dict(k), v) for k, v in found.items()]
+        pattern = best_pattern(width, width * np.exp(-STEEPNESS * placed / demand), room)
+        placed += pattern * (sequences / rounds)
+        found[tuple(pattern.tolist())] += 1
+    ends = np.cumsum(list(found.values())) * sequences // rounds
+    return [(np.array(p), int(times)) for p, times in zip(found, np.diff(ends, prepend=0), strict=True) if times]
 
 
-def rounded_plan(counts: np.ndarray, patterns: list[tuple[dict[int, int], float]]) -> list[Pattern]:
-    """Take fractional patterns a whole number of times, and pack the rest by best fit, the longest first.
+def filled_patterns(
+    counts: np.ndarray, classes: list[np.ndarray], patterns: list[tuple[np.ndarray, int]]
+) -> tuple[list[Pattern], np.ndarray]:
+    """Give the places of patterns to pieces of their classes, the longest first. Returns the pieces left over, too.
 
-    A way to fill a sequence is repeated while its pieces last, so the work depends on the number of
-    different lengths and not on the number of pieces.
+    The last place of a sequence goes to the longest piece of any class that fits. A choice of pieces is repeated
+    while they last, so the work depends on the number of different lengths and not on the number of
+    pieces. Places of a class that has run out stay free.
     """
-    left = counts.copy()
     plan: list[Pattern] = []
-
-    def take(pattern: dict[int, int], most: int | None = None) -> None:
-        times = min(int(left[n]) // k for n, k in pattern.items())
-        times = times if most is None else min(times, most)
-        if times > 0:
-            for n, k in pattern.items():
-                left[n] -= times * k
-            plan.append((pattern, times))
-
-    for pattern, times in sorted(patterns, key=lambda x: -x[1]):
-        take(pattern, int(times + 1e-9))
-    while left.any():
-        pattern: Counter[int] = Counter()
-        room = len(counts) - 1
-        there = np.flatnonzero(left)
-        while room and (k := int(np.searchsorted(there, room, side="right"))):
-            n = int(there[k - 1])
-            if pattern[n] < left[n]:
-                pattern[n] += 1
-                room -= n
+    left, capacity = counts.copy(), len(counts) - 1
+
+    def choose(pattern: np.ndarray) -> Counter[int]:
+        chosen: Counter[int] = Counter()
+        places = np.repeat(np.arange(len(pattern)), pattern)[::-1]
+        for i, g in enumerate(places):
+            if i and i == len(places) - 1:
+                free = capacity - sum(n * k for n, k in chosen.items())
+                lengths = np.arange(free, 0, -1)
             else:
-                there = np.delete(there, k - 1)
-        take({n: k for n, k in pattern.items() if k})
-    return plan
-
-
-def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 100) -> list[Pattern]:
+                lengths = classes[g]
+            there = lengths[left[lengths] > [chosen[n] for n in lengths.tolist()]]
+            if len(there):
+                chosen[int(there[0])] += 1
+        return +chosen
+
+    for pattern, times in patterns:
+        while times and (chosen := choose(pattern)):
+            repeated = min(times, *(int(left[n]) // k for n, k in chosen.items()))
+            for n, k in chosen.items():
+                left[n] -= repeated * k
+            plan.append((dict(chosen), repeated))
+            times -= repeated
+    return plan, left
+
+
+def with_best_fit(counts: np.ndarray, plan: list[Pattern]) -> list[Pattern]:
+    """Add pieces to a plan, the longest first, where they leave the least room; open sequences if need be."""
+    capacity = len(counts) - 1
+    by_room: list[list[Pattern]] = [[] for _ in range(capacity + 1)]
+    for pattern, times in plan:
+        by_room[capacity - sum(n * k for n, k in pattern.items())].append((pattern, times))
+    open_rooms = np.array([bool(x) for x in by_room])
+    for n in map(int, np.flatnonzero(counts)[::-1]):
+        count = int(counts[n])
+        while count:
+            room = n + int(open_rooms[n:].argmax())
+            pattern, times = by_room[room].pop() if open_rooms[room] else ({}, count)
+            room = room if pattern else capacity
+            k = min(room // n, count)
+            used = min(times, count // k)
+            if pattern and times > used:
+                by_room[room].append((pattern, times - used))
+            open_rooms[room] = bool(by_room[room])
+            by_room[room - k * n].append((pattern | {n: pattern.get(n, 0) + k}, used))
+            open_rooms[room - k * n] = True
+            count -= used * k
+    return [x for same in by_room for x in same]
+
+
+def packing_plan(histogram: dict[int, int], capacity: int, rounds: int = 1000) -> list[Pattern]:
     """Which lengths share a sequence, and in how many sequences, so that all pieces have a place.
 
-    With few pieces of each length, rounding can cost more than the fractional solution gains; so it is
-    also rounded after its first half and from nothing, and the plan with the fewest sequences counts.
+    The configuration program is solved for classes of similar lengths, as single lengths can be too rare for a
+    pattern to be repeated. Its patterns get as many sequences as the tokens need at least. Best fit then
+    puts the pieces left over, and a share of short pieces held back for this, into the room left
+    free. Should best fit alone need fewer sequences, its plan counts.
     """
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in histogram.items():
         counts[length] = count
-    found = fractional_patterns(counts.astype(float), rounds)
-    plans = [rounded_plan(counts, found[:k]) for k in (len(found), len(found) // 2, 0)]
+    if not counts.any():
+        return []
+    tokens = np.cumsum(counts * np.arange(capacity + 1))
+    sequences = -(-int(tokens[-1]) // capacity)
+    held_back = np.searchsorted(tokens[: capacity // 8], tokens[-1] * HELD_BACK, side="right")
+    planned = np.where(np.arange(capacity + 1) < held_back, 0, counts)
+    unit = -(-capacity // UNITS)
+    classes = length_classes(planned, CLASSES, unit)
+    patterns = class_patterns(classes, planned, unit, sequences, rounds)
+    filled, left = filled_patterns(planned, classes, patterns)
+    plans = [with_best_fit(counts - planned + left, filled), with_best_fit(counts, [])]
     return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 

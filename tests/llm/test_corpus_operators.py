@@ -116,6 +116,54 @@ def test_packing_leaves_no_gap(docs):
     assert len(ends) <= len(room)
 
 
+def sequences(plan):
+    return sum(times for _, times in plan)
+
+
+def test_packing_plan_places_every_piece_once():
+    draw = random.Random(11)
+    for capacity in (10, 100, 5000):
+        for most in (1, 3, 1000):
+            histogram = {draw.randint(1, capacity): draw.randint(1, most) for _ in range(60)}
+            placed = Counter()
+            for pattern, times in packing.packing_plan(histogram, capacity):
+                assert times > 0 and sum(n * k for n, k in pattern.items()) <= capacity
+                placed.update({n: k * times for n, k in pattern.items()})
+            assert placed == histogram
+    assert packing.packing_plan({}, 10) == []
+
+
+def test_patterns_hold_most_pieces_and_need_fewer_sequences_than_best_fit():
+    histogram = {700: 100_000, 1365: 50_000, 1366: 90_000, 2000: 30_000}
+    counts = np.array([histogram.get(n, 0) for n in range(4097)])
+    needed = -(-int(counts @ np.arange(4097)) // 4096)
+    classes = packing.length_classes(counts, packing.CLASSES, 16)
+    _, left = packing.filled_patterns(counts, classes, packing.class_patterns(classes, counts, 16, needed, 400))
+    assert left.sum() < 0.15 * counts.sum()
+    best_fit = sequences(packing.with_best_fit(counts, []))
+    assert needed <= sequences(packing.packing_plan(histogram, 4096)) < 0.98 * best_fit
+
+
+def test_packing_plan_is_near_the_fewest_sequences():
+    """Small cases, against a search through all ways to fill sequences."""
+
+    def fewest(pieces, rooms=()):
+        if not pieces:
+            return len(rooms)
+        first, *rest = pieces
+        found = [fewest(rest, (*rooms, 12 - first))]
+        for r in {r for r in rooms if r >= first}:
+            others = list(rooms)
+            others.remove(r)
+            found.append(fewest(rest, (*others, r - first)))
+        return min(found)
+
+    draw = random.Random(13)
+    for _ in range(40):
+        pieces = [draw.randint(1, 12) for _ in range(7)]
+        assert sequences(packing.packing_plan(Counter(pieces), 12)) == fewest(pieces)
+
+
 def test_similar_vectors(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(30, 16))
