@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.columns import fail_unless
+
 
 def term_bounds(calendar: DataFrame) -> DataFrame:
     """Each term's begin and end dates and the first day of the following term.
@@ -23,6 +25,23 @@ def term_bounds(calendar: DataFrame) -> DataFrame:
     )
 
 
+def with_session_dates(calendar: DataFrame, sessions: DataFrame, session: int = 1) -> DataFrame:
+    """The calendar with each term's dates taken from one of its sessions, by default the main one.
+
+    `sessions` has session_key (the term, a space and the session's number), begin_date and end_date. Repeated
+    rows count once; a session with two different begin or end dates fails the job, naming it. A term without
+    the session has no dates, and awards of that term, or of the one before it, then fail.
+    """
+
+    def only(name: str) -> Column:
+        message = F.concat(F.lit(f"session has more than one {name}: "), F.col("_key"))
+        return fail_unless(F.min(name).eqNullSafe(F.max(name)), message, F.min(name)).alias(name)
+
+    dates = sessions.groupBy(F.trim("session_key").alias("_key")).agg(only("begin_date"), only("end_date"))
+    own = calendar.drop("begin_date", "end_date").withColumn("_key", F.concat("term", F.lit(f" {session}")))
+    return own.join(dates, "_key", "left").select(calendar.columns)
+
+
 def reported_terms(reported: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct terms present in a reported table, numbered in term order.
 

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.operators import calendar
 from milepost.operators.lookups import bounded_broadcast
 from milepost.sources import loaders
 from milepost.sources.schemas import RAW_SCHEMAS
@@ -40,6 +41,10 @@ class Tables:
         out.__dict__.update(frames)
         return out
 
+    def with_session_dates(self, sessions: DataFrame) -> Tables:
+        """The same tables with terms dated by their main session (see calendar.with_session_dates)."""
+        return self.with_typed(calendar=bounded_broadcast(calendar.with_session_dates(self.calendar, sessions)))
+
     def raw(self, name: str) -> DataFrame:
         return self._raw[name]
 

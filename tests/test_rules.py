@@ -118,6 +118,16 @@ def test_abe_second_class_ends_first_window(spark):
     assert _abe(spark, setup=setup) == []
 
 
+def test_letter_of_two_classes_goes_to_the_first(spark):
+    def setup(f):
+        f.enroll(S, "MTH0120", T, "22222", "20161001")
+
+    first = _abe(spark, setup=setup, extra=[("6.2", "20160915")])
+    assert first == [("B", date(2016, 9, 15)), ("C", date(2016, 9, 15))]
+    # without the first class's post-test, the second class earns both
+    assert _abe(spark, setup=setup) == [("B", date(2016, 11, 15)), ("C", date(2016, 11, 15))]
+
+
 # ESOL designation
 
 
