@@ -8,6 +8,7 @@ of a factor, where a block is shared in part, phrases are compared one by one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -65,19 +66,41 @@ class Passages:
         return starts, counts, groups[at[starts]], self.hashes(starts, starts + counts - 1 + size)
 
 
+#: What bytes.split takes for a word.
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     """Words are what ASCII white space separates."""
     return (text or b"").split()
 
 
-def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
+def without_passages(text: bytes, borders: list[int]) -> bytes:
+    """The text without some passages and with its own white space elsewhere.
+
+    `borders` holds the first word of each passage and the first one after it. Of the white space before and after a
+    passage, the one with more line breaks stays.
+    """
+    words = [m.span() for m in WORD.finditer(text)]
+    parts, at = [], 0
+    for a, b in zip(borders[::2], borders[1::2], strict=True):
+        before = words[a - 1][1] if a else 0
+        after = words[b][0] if b < len(words) else len(text)
+        gaps = text[before : words[a][0]], text[words[b - 1][1] : after]
+        parts += [text[at:before], max(gaps, key=lambda gap: gap.count(b"\n")) if a and b < len(words) else b""]
+        at = after
+    return b"".join([*parts, text[at:]])
+
+
+def remove_repeats(docs: DataFrame, size: int = 35, keep_layout: bool = False) -> DataFrame:
     """Remove every word that lies in a phrase of `size` words which also starts anywhere else.
 
     Anywhere means in any document, the same one included; phrases are judged on the texts as they are,
     not on what is left. All occurrences go. `docs` has doc_id and text; other columns are not read.
 
     Returns a row for each row of `docs`: doc_id, n_words, n_removed, spans (start and length in words of
-    each removed passage) and kept (the other words, joined by one space). A null text counts as empty. A
+    each removed passage) and kept (the other words, joined by one space, or with the white space of the text
+    if `keep_layout` is set). A null text counts as empty. A
     doc_id names one text: rows that repeat it are copies of each other. Rows without a doc_id are
     compared with, but nothing is removed from them.
     """
@@ -159,10 +182,10 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     )
     schema = f"doc_id {doc_id}, n_words long, n_removed long, spans array<struct<start: int, length: int>>, kept binary"
     unnamed = texts.where(F.col("doc_id").isNull()).withColumn("factors", F.lit(None).cast(factors.schema["factors"].dataType))
-    return named.join(factors, "doc_id", "left").union(unnamed).mapInArrow(without_factors(size), schema).withColumn("kept", F.col("kept").cast("string"))
+    return named.join(factors, "doc_id", "left").union(unnamed).mapInArrow(without_factors(size, keep_layout), schema).withColumn("kept", F.col("kept").cast("string"))
 
 
-def without_factors(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def without_factors(size: int, keep_layout: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Join a document's factors where they touch or overlap, and leave their words out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +206,8 @@ def without_factors(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     at = b
                 kept += words[at:]
                 spans = [{"start": a, "length": b - a} for a, b in zip(borders[::2], borders[1::2], strict=True)]
-                out.append((len(words), len(words) - len(kept), spans, b" ".join(kept)))
+                left = without_passages(text or b"", borders) if keep_layout else b" ".join(kept)
+                out.append((len(words), len(words) - len(kept), spans, left))
             n_words, n_removed, spans, kept = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.record_batch(
                 {

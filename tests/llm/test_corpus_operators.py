@@ -63,6 +63,16 @@ def test_repeated_passages(docs):
         assert sum(s["length"] for s in found[k]["spans"]) == len(gone) == found[k]["n_removed"]
 
 
+def test_white_space_around_repeated_passages_stays(spark):
+    passage = "\n".join(" ".join(WORDS[k : k + 8]) for k in range(0, 40, 8))
+    texts = [f"One  two\n\n{passage} three\n\tfour\n", f"five {passage}\nsix", passage, f"\n{passage}\n seven", f" eight\n{passage}\n", "nine\n ten", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(substring_dedup.remove_repeats(docs, keep_layout=True))
+    assert [found[i]["kept"] for i in range(7)] == ["One  two\n\nthree\n\tfour\n", "five\nsix", "", "seven", " eight", "nine\n ten", ""]
+    plain = by_id(substring_dedup.remove_repeats(docs))
+    assert all(found[i]["kept"].split() == plain[i]["kept"].split() for i in range(7))
+
+
 def test_similar_documents(docs):
     sets = []
     for t in made_up_texts():
