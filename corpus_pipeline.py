@@ -44,8 +44,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents from which nothing is removed keep their line breaks."""
-    removed = substring_dedup.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
+    """Documents without the passages of 35 words or more that stand anywhere else, too. The rest keeps its lines."""
+    removed = substring_dedup.remove_repeats(docs, keep_layout=True).where("n_removed > 0").select("doc_id", F.col("kept").alias("_left"))
     return with_text(docs, docs.join(removed, "doc_id", "left"), F.coalesce("_left", "text"))
 
 
