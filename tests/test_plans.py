@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from milepost import jobs
+from milepost.operators.input_checks import FACTS, sorted_out, stored_rows
+from milepost.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -36,3 +38,11 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_allocation_trims_passes_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(jobs.ahs_awards(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_stored_rows_parse_each_date_only_a_few_times(spark, name):
+    tables = Tables.from_path(spark, data_dir("sf0.01"))
+    stored = stored_rows(tables, name, sorted_out(tables, name))
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" as date)") <= 3  # once for the check, once for the value; classes have a second date
