@@ -6,6 +6,8 @@ import pytest
 
 from milepost import jobs
 from milepost.operators.input_checks import FACTS, sorted_out, stored_rows
+from milepost.plans import runs
+from milepost.sources import files
 from milepost.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -46,3 +48,20 @@ def test_stored_rows_parse_each_date_only_a_few_times(spark, name):
     stored = stored_rows(tables, name, sorted_out(tables, name))
     plan = stored._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(" as date)") <= 3  # once for the check, once for the value; classes have a second date
+
+
+def _reads(plan: str, column: str) -> int:
+    return sum("FileScan parquet" in line and f"{column}:" in line.split("ReadSchema")[-1] for line in plan.splitlines())
+
+
+def test_designations_start_from_the_written_spells(spark, tmp_path, monkeypatch):
+    plans, write = {}, files.write_keyed
+
+    def noted(session, df, keys, target, mode="overwrite"):
+        plans[target.rsplit("/", 1)[-1]] = _plan(df)
+        write(session, df, keys, target, mode)
+
+    monkeypatch.setattr(files, "write_keyed", noted)
+    runs.award_calculation_run(Tables.from_path(spark, data_dir("sf0.001")), str(tmp_path))
+    assert _reads(plans["spells"], "state_term") == 1
+    assert _reads(plans["designations"], "state_term") == 0
