@@ -65,3 +65,7 @@ def test_designations_start_from_the_written_spells(spark, tmp_path, monkeypatch
     runs.award_calculation_run(Tables.from_path(spark, data_dir("sf0.001")), str(tmp_path))
     assert _reads(plans["spells"], "state_term") == 1
     assert _reads(plans["designations"], "state_term") == 0
+
+
+def test_late_data_reads_enrolled_classes_once_for_each_side(spark):
+    assert _reads(_plan(jobs.late_data_award_changes(spark, data_dir("sf0.01"))), "txn_type") == 2
