@@ -69,3 +69,9 @@ def test_designations_start_from_the_written_spells(spark, tmp_path, monkeypatch
 
 def test_late_data_reads_enrolled_classes_once_for_each_side(spark):
     assert _reads(_plan(jobs.late_data_award_changes(spark, data_dir("sf0.01"))), "txn_type") == 2
+
+
+def test_repeated_classes_go_before_the_join_to_registrations(spark):
+    plan = jobs.yearly_level_gain_report(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join Inner, ((student_id"):].splitlines()[1]
+    assert "Aggregate" in below
