@@ -190,17 +190,14 @@ def class_gain_outcomes(tables: Tables, term: int) -> DataFrame:
     outcome is the first that applies: no_pretest, no_posttest, no_gain, held (all letters gained were held, or
     went to an earlier class) or awarded.
     """
-    runs = AwardRuns(tables, [term])
-    keys = ["program", "student_id", "subject", "position"]
-    earned = runs.earned.where(F.col("position").isNotNull()).groupBy(*keys).agg(F.count("*").cast("int").alias("awards"))
-    classes, e = runs.tested_windows.alias("c"), earned.alias("e")
-    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"e.{k}")) if k == "subject" else F.col(f"c.{k}") == F.col(f"e.{k}") for k in keys]
-    outcome = (
+    missing = (
         F.when(F.col("pretest").isNull(), "no_pretest").when(F.col("posttest").isNull(), "no_posttest")
-        .when(F.size("letters") == 0, "no_gain").when(F.col("awards").isNull(), "held").otherwise("awarded")
+        .when(F.size("letters") == 0, "no_gain")
     )
-    return classes.join(e, same, "left").select(
-        *[f"c.{k}" for k in keys], "course_id", "section_id", "level", outcome.alias("outcome"), F.coalesce("awards", F.lit(0)).alias("awards")
+    classes = AwardRuns(tables, [term]).class_awards(F.struct("course_id", "section_id", "level", missing.alias("missing")))
+    outcome = F.coalesce("missing", F.when(F.col("awards") == 0, "held").otherwise("awarded"))
+    return classes.select(
+        "program", "student_id", "subject", "position", "course_id", "section_id", "level", outcome.alias("outcome"), "awards"
     )
 
 

@@ -75,3 +75,7 @@ def test_repeated_classes_go_before_the_join_to_registrations(spark):
     plan = jobs.yearly_level_gain_report(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("Join Inner, ((student_id"):].splitlines()[1]
     assert "Aggregate" in below
+
+
+def test_class_outcomes_search_the_tests_once(spark):
+    assert _reads(_plan(jobs.class_gain_outcomes(spark, data_dir("sf0.01"))), "test_type") == 2  # for the weaker skill, and for gains
