@@ -12,8 +12,8 @@ from milepost.llm.links import components
 
 #: Stands for a word that varies.
 FIELD = "<*>"
-#: Lines of program code: indented, or with a sign at the end that ends a statement.
-CODE = r"^(?:\t| {2,})|[{};]\s*$"
+#: The end of a line of program code: a sign that ends a statement.
+CODE_END = r"[{};]\s*$"
 #: Word pairs that describe a text.
 SKETCH = 128
 #: Bands and hashes a band by which near-duplicates meet; texts that share 80 % of their pairs miss in 3 of 100,000 cases.
@@ -21,20 +21,20 @@ BANDS, ROWS = 20, 4
 
 
 def word_pairs(text: Column) -> Column:
-    words = F.split(F.translate(text, "\n", " "), " ")
+    words = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
     return given(words, lambda known: F.transform(known, lambda w, i: F.hash(w, F.get(known, i + 1))))
 
 
 def sketch_of(text: Column) -> Column:
-    """A sample of a text's word pairs, as hashes: those with the least hash, so that edited copies have nearly the same."""
-    return F.transform(F.slice(F.sort_array(F.array_distinct(word_pairs(text))), 1, SKETCH), lambda x: F.hash(x))
+    """A sample of a text's word pairs, as hashes: the least ones, so that edited copies have nearly the same."""
+    return F.slice(F.sort_array(F.array_distinct(word_pairs(text))), 1, SKETCH)
 
 
 def sketches_around(text: Column, lines: Column, sketch: Column) -> Column:
     """For each line that is a quarter of the text or more, the sketch of the text without it; null for all others."""
 
     def around(line: Column) -> Column:
-        rest = F.array_except(sketch, F.transform(word_pairs(line), lambda x: F.hash(x)))
+        rest = F.array_except(sketch, word_pairs(line))
         size, whole = F.octet_length(line), F.octet_length(text)
         return F.when(size == whole, F.array().cast("array<int>")).when(4 * size >= whole, rest)
 
@@ -47,11 +47,12 @@ def near_duplicate_classes(texts: DataFrame) -> DataFrame:
     `texts` has id and sketch (see `sketch_of`), each id once. Returns id and class for all of them.
     """
     draw = random.Random(0)
-    seeds = F.array(*[F.lit(draw.randrange(-(2**31), 2**31)) for _ in range(BANDS * ROWS)])
-    least = F.transform(seeds, lambda c: F.array_min(F.transform("sketch", lambda x: x.bitwiseXOR(c))))
-    numbers = F.sequence(F.lit(0), F.lit(BANDS - 1))
-    bands = given(least, lambda known: F.transform(numbers, lambda i: F.xxhash64(i, F.slice(known, i * ROWS + 1, F.lit(ROWS)))))
-    keys = texts.select("id", F.explode(bands).alias("key")).checkpoint()
+    # a sketch holds the least hashes, which are alike in their first bits; hashed again, they differ in all
+    least = [F.min(F.col("value").bitwiseXOR(F.lit(draw.randrange(-(2**31), 2**31)))).alias(f"least_{i}") for i in range(BANDS * ROWS)]
+    bands = F.array(*[F.xxhash64(F.lit(i), *[f"least_{i * ROWS + k}" for k in range(ROWS)]) for i in range(BANDS)])
+    values = texts.select("id", F.explode("sketch").alias("value")).select("id", F.hash("value").alias("value"))
+    hashes = values.groupBy("id").agg(*least)
+    keys = hashes.select("id", F.explode(bands).alias("key")).checkpoint()
     first = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
     met = keys.join(first, "key").where("id != first").select("id", "first").distinct()
     both = met.join(texts, "id").join(texts.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
@@ -60,6 +61,12 @@ def near_duplicate_classes(texts: DataFrame) -> DataFrame:
     return texts.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("class"))
 
 
+def is_code(line: Column) -> Column:
+    """Lines of program code: indented, or with a sign at the end that ends a statement."""
+    signs = line.contains("{") | line.contains("}") | line.contains(";")  # much faster than the search for the end
+    return line.startswith("\t") | line.startswith("  ") | (signs & line.rlike(CODE_END))
+
+
 def templates_of(lines: Column, min_words: int, constant: float) -> Column:
     """The templates that each line fits, as an array of hashes.
 
@@ -67,26 +74,34 @@ def templates_of(lines: Column, min_words: int, constant: float) -> Column:
     leave a variable field of a share of 1 - `constant` in the middle or at the end. Words with digits
     are variable in all of them. Lines of fewer than twice `min_words` words have only the first, and in
     those of fewer than `min_words` words digits are fixed, too. Blank lines and lines of program code have none.
+    Hashes of lines of fewer than twice `min_words` words are odd, all others even (see `is_short`).
     """
-    long = lambda x: F.size(F.split(x, " ")) >= min_words
-    masked = F.transform(
-        lines,
-        lambda x: F.split(F.when(x.rlike("[0-9]") & long(x), F.regexp_replace(x, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(x), " "),
-    )
+    # words are counted and cut off in the line itself, as an array of them costs far more
+    count = lambda x: F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1
+    leading = lambda x, n: F.call_function("substring_index", x, F.lit(" "), n)
+    none = F.array().cast("array<long>")
+    even = lambda x: x.bitwiseAND(F.lit(-2))
 
-    def keys(words: Column) -> Column:
-        n = F.size(words)
+    def keys(line: Column, n: Column) -> Column:
         fixed = F.ceil(n * constant).cast("int")
         ahead = F.ceil(fixed / 2).cast("int")
-        middle = F.xxhash64(F.lit("middle"), n, F.slice(words, 1, ahead), F.slice(words, n - fixed + ahead + 1, fixed - ahead))
-        end = F.xxhash64(F.lit("end"), n, F.slice(words, 1, fixed))
-        return (
-            F.when(~F.exists(words, lambda w: F.trim(w) != ""), F.array().cast("array<long>"))
-            .when(n < 2 * min_words, F.array(F.xxhash64(words)))
-            .otherwise(F.array(F.xxhash64(words), middle, end))
+        middle = F.xxhash64(F.lit("middle"), n, leading(line, ahead), leading(line, ahead - fixed))
+        end = F.xxhash64(F.lit("end"), n, leading(line, fixed))
+        return F.when(n < 2 * min_words, F.array(F.xxhash64(line).bitwiseOR(F.lit(1)))).otherwise(
+            F.array(even(F.xxhash64(line)), even(middle), even(end))
         )
 
-    return F.transform(masked, lambda words, i: F.when(F.get(lines, i).rlike(CODE), F.array().cast("array<long>")).otherwise(keys(words)))
+    def masked(line: Column, n: Column) -> Column:
+        return F.when((n >= min_words) & line.rlike("[0-9]"), F.regexp_replace(line, "[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
+
+    def templates(line: Column) -> Column:
+        return given(count(line), lambda n: given(masked(line, n), lambda known: keys(known, n)))
+
+    return F.transform(lines, lambda x: F.when((F.trim(x) == "") | is_code(x), none).otherwise(templates(x)))
+
+
+def is_short(template: Column) -> Column:
+    return template.bitwiseAND(F.lit(1)) == 1
 
 
 def drop_recurring_lines(
@@ -114,30 +129,26 @@ def drop_recurring_lines(
         .select(
             "doc_id",
             "sketch",
+            F.xxhash64("sketch").alias("own"),
             templates_of(F.col("lines"), min_words, constant).alias("templates"),
             sketches_around(F.col("text"), F.col("lines"), F.col("sketch")).alias("around"),
         )
         .checkpoint()
     )
-    # a short line has one template only
-    own = F.xxhash64("sketch")
-    lines = F.transform(
-        F.arrays_zip("templates", "around"),
-        lambda x: F.transform(
-            x["templates"],
-            lambda t: F.struct(
-                t.alias("template"),
-                F.when(x["around"].isNull(), own).otherwise(F.xxhash64(x["around"])).alias("id"),
-                (F.size(x["templates"]) == 1).alias("short"),
-            ),
-        ),
+    # a line belongs to the text around it: the whole text, or what is left without the line if that is large
+    whole = F.zip_with("templates", "around", lambda x, around: F.when(around.isNull(), x).otherwise(F.array().cast("array<long>")))
+    large = F.filter(F.arrays_zip("templates", "around"), lambda x: x["around"].isNotNull())
+    held_by = lambda id, templates: F.transform(templates, lambda t: F.struct(id.alias("id"), t.alias("template")))
+    lines = F.concat(
+        held_by(F.col("own"), F.array_distinct(F.flatten(whole))),
+        F.flatten(F.transform(large, lambda x: given(F.xxhash64(x["around"]), lambda id: held_by(id, x["templates"])))),
     )
-    found = parsed.select("doc_id", F.explode(F.array_distinct(F.flatten(lines))).alias("line")).select("doc_id", "line.*")
-    least = F.when(F.col("short"), max(min_documents, min_share * parsed.count())).otherwise(min_documents)
+    found = parsed.select("doc_id", F.explode(lines).alias("line")).select("doc_id", "line.*")
+    least = F.when(is_short(F.col("template")), max(min_documents, min_share * parsed.count())).otherwise(min_documents)
+    often = lambda holders: holders.distinct().groupBy("template").count().where(F.col("count") >= least).select("template")
     # equal sketches are one text; only those with a frequent template need a class
-    holders = found.select("id", "template", "short").distinct()
-    frequent = holders.groupBy("template", "short").count().where(F.col("count") >= least).select("template")
-    holders = holders.join(frequent, "template").checkpoint()
+    held = found.join(often(found.select("id", "template")), "template").checkpoint()
+    holders = held.select("id", "template").distinct()
     texts = (
         parsed.select(F.explode(F.array_compact(F.array_append("around", F.col("sketch")))).alias("sketch"))
         .select(F.xxhash64("sketch").alias("id"), "sketch")
@@ -145,15 +156,8 @@ def drop_recurring_lines(
         .dropDuplicates(["id"])
         .checkpoint()
     )
-    recurring = (
-        holders.join(near_duplicate_classes(texts), "id")
-        .select("template", "short", "class")
-        .distinct()
-        .groupBy("template", "short")
-        .count()
-        .where(F.col("count") >= least)
-    )
-    hits = found.join(recurring.select("template"), "template").groupBy("doc_id").agg(F.collect_set("template").alias("hits"))
+    recurring = often(holders.join(near_duplicate_classes(texts), "id").select("template", "class"))
+    hits = held.join(recurring, "template").groupBy("doc_id").agg(F.collect_set("template").alias("hits"))
     places = F.filter(
         F.transform("templates", lambda x, i: F.when(F.arrays_overlap(x, "hits"), i)), lambda i: i.isNotNull()
     )

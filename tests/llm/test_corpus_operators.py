@@ -7,6 +7,7 @@ uses itself.
 from __future__ import annotations
 
 import random
+import time
 import re
 from collections import Counter
 
@@ -249,6 +250,18 @@ def test_recurring_lines_match_a_count_of_documents(spark):
     assert line_dedup.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_recurring_lines_of_a_text_with_many_lines(spark):
+    """The work on a text grows with its lines, not with their square."""
+    draw = random.Random(14)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    notice = line(9)
+    texts = [f"{line(40)}\n{notice}" for _ in range(12)] + ["\n".join([notice, *(line(8) for _ in range(50_000))])]
+    began = time.monotonic()
+    found = by_id(line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert time.monotonic() - began < 60
+    assert [found[i]["text"] for i in range(13)] == [t.split("\n")[0] for t in texts[:12]] + [texts[12].split("\n", 1)[1]]
+
+
 def test_licenses(spark):
     texts = ["x All rights\nreserved. CC-BY", "Released under the MIT License.", "the mit", None, "", "cc. by cc by"]
     found = by_id(license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
